@@ -40,3 +40,15 @@ def payment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_requests")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table stored in fewer splits than the cluster has cores.
+
+    Parsing-heavy jobs over a small file would otherwise run in one task; a
+    table already split finer than the parallelism is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
