@@ -143,9 +143,9 @@ def roc_auc(df: DataFrame, label: str = "is_fraud", score: str = "score") -> Dat
     )
     p_total = totals.select("P").scalar()
     n_total = totals.select("N").scalar()
-    cum = running_totals(counts, [], "score", ["neg"], descending=True)
+    cum = running_totals(counts, [], "score", ["neg"])
     # each positive beats the negatives strictly below its score and ties half of those level with it
-    below = (n_total - F.col("cum_neg")).cast("double") + F.col("neg") / 2.0
+    below = (F.col("cum_neg") - F.col("neg")).cast("double") + F.col("neg") / 2.0
     wins = cum.agg(F.sum(F.col("pos").cast("double") * below).alias("w"))
     return wins.select(
         p_total.alias("p"),

@@ -111,23 +111,32 @@ def latest_drop_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.newest_file(drift_drops(spark, data_dir))
 
 
-def check_file(spark: SparkSession, baseline: DataFrame, rows: DataFrame, out_dir: str) -> DataFrame:
+def check_file(spark: SparkSession, baseline: DataFrame, rows: DataFrame, out_dir: str,
+               batch_id: int | None = None) -> DataFrame:
     """Judge the files in ``rows``; on drift write their report and an alert.
 
-    Appends to ``out_dir``/verdicts, ``out_dir``/reports and ``out_dir``/alerts
-    and returns the verdict rows with the file's row count.  The per-column
-    tests are checkpointed once so the verdict, report and alert do not
-    recompute them.
+    Writes ``out_dir``/verdicts, ``out_dir``/reports and ``out_dir``/alerts
+    (appending, or replacing one batch's part when ``batch_id`` is given) and
+    returns the verdict rows with the file's row count and modification time.
+    The per-column tests are checkpointed once so the verdict, report and
+    alert do not recompute them.
     """
     ensure_checkpoint_dir(spark)
     tests = drift.column_tests(baseline, rows).checkpoint()
-    sizes = rows.groupBy(FILE).agg(F.count(F.lit(1)).alias("n_rows"))
+    sizes = rows.groupBy(FILE).agg(F.count(F.lit(1)).alias("n_rows"), F.max("file_mtime").alias("file_mtime"))
     verdicts = drift.dataset_verdicts(tests, sizes.select(FILE)).join(sizes, FILE).select(
-        FILE, "n_rows", "columns_tested", "columns_drifted", "share_drifted", "dataset_drift"
+        FILE, "file_mtime", "n_rows", "columns_tested", "columns_drifted", "share_drifted", "dataset_drift"
     ).checkpoint()
-    drift.drift_report(tests, verdicts).write.mode("append").parquet(f"{out_dir}/reports")
-    drift.drift_alerts(verdicts).write.mode("append").parquet(f"{out_dir}/alerts")
-    verdicts.write.mode("append").parquet(f"{out_dir}/verdicts")
+    outputs = {
+        "reports": drift.drift_report(tests, verdicts),
+        "alerts": drift.drift_alerts(verdicts),
+        "verdicts": verdicts,
+    }
+    for name, df in outputs.items():
+        if batch_id is None:
+            df.write.mode("append").parquet(f"{out_dir}/{name}")
+        else:
+            df.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
     return verdicts
 
 
