@@ -399,7 +399,7 @@ f AS (
              f"CASE WHEN {c} IS NULL{f' OR isnan({c})' if c in _DOUBLE_FEATURES else ''} THEN '{c}' END"
              for c in MODEL_FEATURES)},
                       CASE WHEN is_fraud IS NULL OR is_fraud NOT IN (0, 1) THEN 'is_fraud' END],
-                     x -> x IS NOT NULL) AS failed
+                     lambda x: x IS NOT NULL) AS failed
   FROM d)
 SELECT * FROM f WHERE len(failed) > 0
 """

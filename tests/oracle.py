@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from conftest import TABLES
@@ -27,6 +28,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, np.ndarray):
+        return [_norm(x) for x in v.tolist()]
     if hasattr(v, "item") and not isinstance(v, (list, dict)):
         try:
             v = v.item()
