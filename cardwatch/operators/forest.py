@@ -26,6 +26,9 @@ TREES = 150
 FOREST_SEED = 42
 MAX_DEPTH = 12
 MAX_BINS = 64
+# memory for split statistics per pass; a larger budget splits more nodes of the
+# 150 trees per pass over the data, so deep forests need far fewer passes
+STATS_MEMORY_MB = 1024
 THRESHOLD = 0.5
 _SCALED = "_scaled_"
 
@@ -47,6 +50,9 @@ def forest_estimator(trees: int = TREES, seed: int = FOREST_SEED, max_depth: int
         predictionCol="_rf_prediction",
         probabilityCol="_rf_probability",
         rawPredictionCol="_rf_raw",
+        maxMemoryInMB=STATS_MEMORY_MB,
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
     if weight_col:
         forest.setWeightCol(weight_col)

@@ -12,6 +12,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,7 +93,9 @@ def stratified_split(df: DataFrame, key: str = "row_id", label: str = LABEL,
         .withColumn("_quota", F.col("_base") + (F.row_number().over(by_remainder) <= F.col("_left")).cast("long"))
         .select(F.col(label).alias("_ql"), "_quota")
     )
-    cum = running_totals(buckets, [label], "_b", ["_cnt"])
+    # at most 16^prefix_chars buckets per class whatever the data size, so a window per class is bounded
+    upto = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = buckets.withColumn("cum__cnt", F.sum("_cnt").over(upto))
     placed = cum.join(quotas, cum[label].eqNullSafe(quotas["_ql"])).select(
         F.col(label).alias("_pl"),
         F.col("_b").alias("_pb"),
@@ -128,6 +132,32 @@ def _projection(features: Sequence[str], seed: int) -> list[float]:
     return [w / norm for w in weights]
 
 
+def principal_direction(points: DataFrame, vec: str, dim: int, fallback_seed: int = 7) -> list[float]:
+    """The first principal axis of the points, from one aggregate of sums and cross products.
+
+    Sorting along the axis of widest spread makes the projection bound of
+    ``exact_neighbours`` prune the most.  Only dim·(dim+3)/2 + 1 numbers reach
+    the driver.
+    """
+    x = [F.col(vec)[i] for i in range(dim)]
+    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(x[i]).alias(f"s{i}") for i in range(dim)]
+    aggs += [F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i in range(dim) for j in range(i, dim)]
+    row = points.agg(*aggs).first()
+    n = row["n"] or 0
+    if n < 2:
+        return _projection(range(dim), fallback_seed)
+    mean = np.array([row[f"s{i}"] / n for i in range(dim)])
+    cov = np.zeros((dim, dim))
+    for i in range(dim):
+        for j in range(i, dim):
+            cov[i, j] = cov[j, i] = row[f"p{i}_{j}"] / n - mean[i] * mean[j]
+    values, vectors = np.linalg.eigh(cov)
+    axis = vectors[:, int(np.argmax(values))]
+    if not np.all(np.isfinite(axis)) or np.linalg.norm(axis) == 0:
+        return _projection(range(dim), fallback_seed)
+    return [float(a) for a in axis / np.linalg.norm(axis)]
+
+
 def _rank_by(df: DataFrame, order_col: str, key: str) -> DataFrame:
     """Add ``_rank`` (1 upward) by (order_col, key) without a global window."""
     per_value = df.groupBy(order_col).agg(F.count(F.lit(1)).alias("_c"))
@@ -148,7 +178,7 @@ def exact_neighbours(points: DataFrame, key: str = "row_id", vec: str = "_vec",
     """The k nearest other points of every point, exactly, by Euclidean distance.
 
     ``points`` holds (key, vec) with ``vec`` an array of doubles.  Points are
-    sorted along a fixed projection; each point first compares itself with
+    sorted along their first principal axis; each point first compares itself with
     the ``first_window`` points on either side, then keeps doubling that
     window only while a point outside it could still be closer: since
     |projection difference| ≤ distance, a point is settled once both
@@ -159,7 +189,7 @@ def exact_neighbours(points: DataFrame, key: str = "row_id", vec: str = "_vec",
     spark = points.sparkSession
     dims = points.select(F.size(vec)).head()
     dim = dims[0] if dims else 0
-    direction = _projection(range(dim), seed)
+    direction = principal_direction(points, vec, dim, seed)
     proj = F.aggregate(
         F.zip_with(F.col(vec), F.array(*[F.lit(w) for w in direction]), lambda x, w: x * w),
         F.lit(0.0),

@@ -313,7 +313,7 @@ def clean_missing_outliers(spark: SparkSession, data_dir: str, iqr_factor: float
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str, folds: int = 3,
-                          grid: tuple[tuple[int, int], ...] = ((20, 6), (20, 12), (50, 12))) -> DataFrame:
+                          grid: tuple[tuple[int, int], ...] = ((20, 8), (50, 12))) -> DataFrame:
     """Cross-validated mean ROC AUC per (trees, depth) with oversampling inside each fold.
 
     Folds come from a hash of row_id.  Each fold's model is fitted on the
