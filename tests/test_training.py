@@ -90,9 +90,26 @@ def test_exact_neighbours_on_made_up_points_with_ties(spark):
         assert mine.neighbour_row_id.tolist() == [j for _, j in want]
 
 
+def _accepts(result) -> None:
+    """Quality floors, which apply once the test split holds at least 50 frauds."""
+    if result.test_positives >= 50:
+        assert result.roc_auc >= 0.85
+        assert result.recall >= 0.5
+
+
+def test_model_quality_at_larger_scale(spark):
+    import os
+
+    from conftest import data_root
+
+    result = T.train_fraud_model(spark, os.path.join(data_root(), "sf0.1")).first()
+    assert result.test_positives >= 50
+    _accepts(result)
+
+
 def test_model_quality_and_roundtrip(spark, mid_dir):
     result = T.train_fraud_model(spark, mid_dir).first()
-    assert result.roc_auc >= 0.85
+    _accepts(result)
     assert result.train_rows % 2 == 0
     pairs = T.model_roundtrip(spark, mid_dir)
     differ = pairs.where(
