@@ -15,14 +15,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_RANGES = 32
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+def reuse(df: DataFrame) -> DataFrame:
+    """Write an aggregated table once to the shared checkpoint folder for several later branches.
+
+    The helpers below read their input three or four times (cut points, ranges,
+    range totals); without this each read would rescan and re-shuffle the source.
+    """
+    from cardwatch.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def _with_group_key(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -130,6 +138,7 @@ def exact_quantiles(
         keyed = counts.withColumn("_all", F.lit(0))
         out = exact_quantiles(keyed, ["_all"], value_col, count_col, probs, names)
         return out.drop("_all")
+    counts = reuse(counts)
     cum = running_totals(counts, group_cols, value_col, [count_col])
     sizes = counts.groupBy(*group_cols).agg(F.sum(count_col).alias("_n"))
     ranks = []

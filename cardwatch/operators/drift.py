@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions import stats
-from cardwatch.operators.cumulative import running_totals
+from cardwatch.operators.cumulative import reuse, running_totals
 from cardwatch.schema import DRIFT_COLUMNS
 
 FILE = "file_path"
@@ -86,7 +86,7 @@ def column_tests(baseline: DataFrame, current: DataFrame, columns: Sequence[str]
     ks_stat, ks_p, wasserstein, normed, distance, chi_stat, chi_p, z, z_p,
     score (the chosen test's), drifted (at the verdict threshold 0.1).
     """
-    counts = counts if counts is not None else aligned_counts(baseline, current, columns)
+    counts = reuse(counts if counts is not None else aligned_counts(baseline, current, columns))
     baseline_rows = baseline.agg(F.count(F.lit(1))).scalar()
     spread = long_values(baseline, columns).groupBy("column_name").agg(F.stddev_pop("value").alias("spread"))
     sizes = counts.groupBy(FILE, "column_name").agg(

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.operators.cumulative import running_totals
+from cardwatch.operators.cumulative import reuse, running_totals
 
 
 def known_outcomes(df: DataFrame, label: str = "is_fraud", prediction: str = "prediction") -> DataFrame:
@@ -113,7 +113,7 @@ def score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
 
 def roc_curve(df: DataFrame, label: str = "is_fraud", score: str = "score") -> DataFrame:
     """(point, threshold, fpr, tpr): point 0 at the origin, then one per distinct score, highest first."""
-    counts = score_counts(df, label, score)
+    counts = reuse(score_counts(df, label, score))
     totals = counts.agg(
         F.coalesce(F.sum("pos"), F.lit(0)).alias("P"), F.coalesce(F.sum("neg"), F.lit(0)).alias("N")
     )
@@ -137,7 +137,7 @@ def roc_curve(df: DataFrame, label: str = "is_fraud", score: str = "score") -> D
 
 def roc_auc(df: DataFrame, label: str = "is_fraud", score: str = "score") -> DataFrame:
     """p, n and the area under the ROC curve; ties between classes count one half."""
-    counts = score_counts(df, label, score)
+    counts = reuse(score_counts(df, label, score))
     totals = counts.agg(
         F.coalesce(F.sum("pos"), F.lit(0)).alias("P"), F.coalesce(F.sum("neg"), F.lit(0)).alias("N")
     )

@@ -35,6 +35,8 @@ def read_payments_csv(spark: SparkSession, path: str,
         .option("escape", '"')
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
     )
     if schema is not None and not infer:
         reader = reader.schema(schema)
