@@ -289,27 +289,32 @@ def score_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def clean_missing_outliers(spark: SparkSession, data_dir: str, iqr_factor: float = 3.0) -> DataFrame:
+OUTLIER_COLUMNS = ("lat", "long", "merch_lat", "merch_long")
+
+
+def clean_missing_outliers(spark: SparkSession, data_dir: str, iqr_factor: float = 3.0,
+                           outlier_columns: tuple[str, ...] = OUTLIER_COLUMNS) -> DataFrame:
     """Labelled payments with missing features filled by the median and far outliers dropped.
 
-    Medians and quartiles are approximate (mergeable sketches, one pass);
-    a row is dropped when a feature lies beyond ``iqr_factor`` interquartile
-    ranges outside the quartiles.
+    Medians and quartiles are approximate (mergeable sketches, one pass).  A
+    row is dropped when one of ``outlier_columns`` (coordinates; not the
+    identifier-like card number, zip or time, nor heavy-tailed city sizes) lies beyond ``iqr_factor``
+    interquartile ranges outside the quartiles; fraud rows are always kept, so
+    the rare class is not thinned out further.
     """
     from pyspark.ml.feature import Imputer
 
     rows = declared_payments(payments(spark, data_dir)).dropDuplicates(["row_id"]).where(F.col(LABEL).isin(0, 1))
     doubles = rows.withColumns({c: F.col(c).cast("double") for c in MODEL_FEATURES})
     filled = Imputer(inputCols=MODEL_FEATURES, outputCols=MODEL_FEATURES, strategy="median").fit(doubles).transform(doubles)
-    bounds = filled.agg(
-        *[F.percentile_approx(c, [0.25, 0.75], 10000).alias(f"_q_{c}") for c in MODEL_FEATURES]
-    )
-    keep = F.lit(True)
-    for c in MODEL_FEATURES:
+    bounds = filled.agg(*[F.percentile_approx(c, [0.25, 0.75], 10000).alias(f"_q_{c}") for c in outlier_columns])
+    keep = F.col(LABEL) == 1
+    inside = F.lit(True)
+    for c in outlier_columns:
         q = bounds.select(f"_q_{c}").scalar()
         spread = q[1] - q[0]
-        keep = keep & F.col(c).between(q[0] - iqr_factor * spread, q[1] + iqr_factor * spread)
-    return filled.where(keep)
+        inside = inside & F.col(c).between(q[0] - iqr_factor * spread, q[1] + iqr_factor * spread)
+    return filled.where(keep | inside)
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str, folds: int = 3,
