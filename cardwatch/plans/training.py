@@ -1,6 +1,6 @@
 """Training, saving and using the fraud model.
 
-The training job follows the reference pipeline: exact repeats once, rows
+The training job is the usual recipe for a rare class: exact repeats once, rows
 breaking the model signature left out, an exact stratified 80/20 split,
 standard scaling fitted on the training split, SMOTE on the training split
 only, balanced class weights, a 150-tree random forest, evaluation on the

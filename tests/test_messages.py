@@ -66,7 +66,7 @@ def _number(v):
 
 
 def brute_classify(value):
-    """Reference decoder in plain Python: (reason, rows)."""
+    """Brute-force decoder in plain Python: (reason, rows)."""
     data = _payload(value)
     if data is None:
         return "bad_json", None

@@ -35,7 +35,7 @@ def test_split_ignores_partitioning(spark, mid_dir):
     assert a == b
 
 
-def test_reference_preprocess_case(spark):
+def test_small_balanced_preprocess_case(spark):
     # six balanced rows: four train, two test, both balanced; oversampling adds nothing
     rows = spark.createDataFrame(
         [(i, float(i), float(i + 4), i % 2) for i in range(1, 7)], "row_id long, col1 double, col2 double, is_fraud long"
