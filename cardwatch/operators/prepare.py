@@ -200,7 +200,8 @@ def exact_neighbours(points: DataFrame, key: str = "row_id", vec: str = "_vec",
     n = ranked.count()
     if n <= 1:
         return spark.createDataFrame([], "row_id long, rank int, neighbour_row_id long, distance double")
-    window = first_window or 2 * k
+    # a wider first window costs a few more distances per point but saves doubling rounds
+    window = first_window or 8 * k
     others = ranked.select(F.col("_rank").alias("_nrank"), F.col("_id").alias("_nid"), F.col("_vec").alias("_nvec"),
                            F.col("_p").alias("_np"))
     pending = ranked.select("_id", "_rank", "_vec", "_p")
