@@ -82,12 +82,14 @@ def train(spark: SparkSession, raw: DataFrame, trees: int = forest.TREES, max_de
     )
     weights = prepare.class_weights(balanced).select(LABEL, "weight")
     weighted = balanced.join(F.broadcast(weights), LABEL)  # one row per class
-    fitted = forest.forest_estimator(trees, forest_seed, max_depth, max_bins).fit(forest.assemble(weighted))
+    # the forest reads its input twice (split candidates, then binning); write it once
+    assembled = forest.assemble(weighted).checkpoint()
+    fitted = forest.forest_estimator(trees, forest_seed, max_depth, max_bins).fit(assembled)
     model = forest.scoring_pipeline(scaler, fitted)
     scored = forest.score(model, test_part).select(LABEL, "prediction", "probability").checkpoint()
     counts = metrics.binary_metrics(scored)
     auc = metrics.roc_auc(scored, score="probability")
-    train_rows = balanced.agg(F.count(F.lit(1))).scalar()
+    train_rows = assembled.agg(F.count(F.lit(1))).scalar()
     result = counts.select(
         train_rows.alias("train_rows"),
         F.col("n").alias("test_rows"),
