@@ -64,7 +64,7 @@ def split_order(key: Column, seed: int) -> Column:
 
 def stratified_split(df: DataFrame, key: str = "row_id", label: str = LABEL,
                      test_share: float = TEST_SHARE, seed: int = SPLIT_SEED,
-                     prefix_chars: int = 4) -> DataFrame:
+                     prefix_chars: int = 5) -> DataFrame:
     """Add ``split`` ('train' or 'test') with exact per-class test quotas.
 
     The test split has T = ceil(share · m) rows; class c gets floor(T·n_c/m)
@@ -73,7 +73,9 @@ def stratified_split(df: DataFrame, key: str = "row_id", label: str = LABEL,
     class the rows first in ``split_order`` are chosen, which depends only on
     the seed and the key.  Rows are bucketed by the first hex characters of
     that order; whole buckets below the class's cut go to test and only the
-    one bucket holding the cut is ranked.
+    one bucket holding the cut is ranked.  With five characters a class has at
+    most about a million (non-empty) buckets, so the window over bucket counts
+    stays small while the ranked bucket holds a millionth of the class.
     """
     ordered = df.withColumn("_h", split_order(F.col(key), seed)).withColumn(
         "_b", F.conv(F.substring("_h", 1, prefix_chars), 16, 10).cast("long")
