@@ -21,7 +21,7 @@ from cardwatch.operators import forest, metrics, prepare
 from cardwatch.operators.columns import lowercase_columns
 from cardwatch.operators.scaling import PopulationStandardScaler
 from cardwatch.plans.common import distinct_payments, payments, score_requests
-from cardwatch.schema import LABEL, MODEL_FEATURES, PAYMENT_COLUMNS, PAYMENTS_SCHEMA
+from cardwatch.schema import LABEL, MODEL_FEATURES, PAYMENTS_SCHEMA
 from cardwatch.session import checkpoint_root, ensure_checkpoint_dir, work_path
 from cardwatch.sources.tables import read_parquet_if_exists, table_path
 

@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import json
 import math
-import os
 from datetime import datetime, timezone
 from decimal import Decimal, InvalidOperation
 
