@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.operators import forest, messages
+from cardwatch.plans.common import spread
 from cardwatch.schema import TRANSACTION_COLUMNS
 from cardwatch.sources.streams import earlier_batches, write_batch, write_topic
 
@@ -53,7 +54,7 @@ class ScoringSinks:
 
 def score_batch(batch: DataFrame, batch_id: int, model: PipelineModel, sinks: ScoringSinks) -> None:
     spark = batch.sparkSession
-    batch = batch.persist()
+    batch = spread(batch).persist()
     try:
         write_batch(messages.quarantine(batch), sinks.rejects, batch_id)
         decoded = messages.first_delivery_rows(messages.decode(batch))
