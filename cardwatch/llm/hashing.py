@@ -35,13 +35,17 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of ``values[start:end]`` for each pair of bounds."""
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Sums from which :func:`sum_hashes` takes the hash of any window."""
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    room = _room(len(values) + 1)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * _powers(MULTIPLIER, room)[:len(values)],
+    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * _powers(MULTIPLIER, _room(len(sums)))[:len(values)],
               out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * _powers(_INVERSE, room)[starts])
+    return sums
+
+
+def sum_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of ``values[start:end]`` for each pair of bounds."""
+    return mixed((sums[ends] - sums[starts]) * _powers(_INVERSE, _room(len(sums)))[starts])
 
 
 def _word_table() -> bytes:
@@ -63,7 +67,7 @@ class Words:
         inside[1:-1] = raw != 0
         edges = np.diff(inside)
         self.starts, self.ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-        self.hashes = span_hashes(raw, self.starts, self.ends)
+        self.hashes = sum_hashes(running_sums(raw), self.starts, self.ends)
         bounds = np.cumsum([0, *(len(t) + 1 for t in texts)])
         self.bounds = np.searchsorted(self.starts, bounds)  # words of text i: bounds[i] to bounds[i + 1]
 

@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import cover_tree, decontamination, jaccard_join, line_dedup, packing, token_counts, toxicity, url_filter
+from cardwatch.llm import (
+    cover_tree,
+    decontamination,
+    jaccard_join,
+    line_dedup,
+    packing,
+    substring_dedup,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from cardwatch.llm.storage import scratch_path
 from cardwatch.sources.tables import read_table
 
@@ -51,6 +61,12 @@ def token_counts_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > LONG_DOCUMENT)
 
 
+def remove_repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier."""
+    return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def drop_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the lines that ten or more documents share."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
