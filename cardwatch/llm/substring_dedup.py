@@ -161,32 +161,62 @@ def _per_document(found: DataFrame, docs: DataFrame, *columns: str, how: str) ->
     return docs.join(places.hint("shuffle_hash"), docs.doc_id.eqNullSafe(places.found_id), "left").drop("found_id")
 
 
+def _runs(doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+    """Neighbouring windows joined to (doc_id, start, windows) rows."""
+    order = np.lexsort((place, doc))
+    doc, place = doc[order], place[order]
+    opens = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (place[1:] != place[:-1] + 1)])) \
+        if len(doc) else np.zeros(0, dtype=int)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(doc[opens]), pa.array(place[opens].astype(np.int32)),
+         pa.array(np.diff(np.append(opens, len(doc))).astype(np.int32))], ["doc_id", "start", "windows"])
+
+
+PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()), ("key", pa.int64()),
+                    ("half", pa.int64()), ("text", pa.binary())])
+
+
 def _cut_out(docs: DataFrame, unsure: DataFrame, length: int) -> DataFrame:
-    """The text of stretches that need a look; of crowded ones, only a hash for each window."""
+    """What is left to compare: the text of unsure stretches, and hashes for the windows of crowded ones.
+
+    Of equal windows in a batch only the first moves on; the others are settled (no key).
+    """
+
+    def windows_of(doc: int, data: bytes, places: list[dict]) -> np.ndarray:
+        at = np.concatenate([np.arange(p["start"], p["start"] + p["windows"]) for p in places])
+        at = at[at + length <= len(data)]
+        sums = running_sums(np.frombuffer(data, dtype=np.uint8))
+        return np.array([sum_hashes(sums, at, at + length).view(np.int64),
+                         sum_hashes(sums, at, at + length // 2).view(np.int64), np.full(len(at), doc), at])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows, crowd = [], [np.zeros((4, 0), dtype=np.int64)]
             for doc, text, places in zip(batch.column("doc_id").to_pylist(), batch.column("text"),
-                                         batch.column("places")):
+                                         batch.column("places").to_pylist()):
                 data = text.as_py().encode("utf-8")
-                rows = [(p["start"], p["key"], data[p["start"]:p["start"] + p["windows"] - 1 + length], 0)
-                        for p in places.as_py() if p["kind"] == UNSURE]
-                crowd = [(p["start"], p["windows"]) for p in places.as_py() if p["kind"] == CROWD]
-                if crowd:
-                    sums = running_sums(np.frombuffer(data, dtype=np.uint8))
-                    at = np.concatenate([np.arange(s, s + n) for s, n in crowd])
-                    at = at[at + length <= len(data)]
-                    middle = at + length // 2
-                    rows += zip(at.tolist(), sum_hashes(sums, at, at + length).view(np.int64).tolist(),
-                                [None] * len(at), sum_hashes(sums, at, middle).view(np.int64).tolist())
-                columns = zip(*rows) if rows else [[]] * 4
-                start, key, part, half = columns
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc] * len(rows), pa.int64()), pa.array(start, pa.int32()), pa.array(key, pa.int64()),
-                     pa.array(part, pa.binary()), pa.array(half, pa.int64())], ["doc_id", "start", "key", "text", "half"])
+                rows += [{"doc_id": doc, "start": p["start"], "key": p["key"],
+                          "text": data[p["start"]:p["start"] + p["windows"] - 1 + length]}
+                         for p in places if p["kind"] == UNSURE]
+                if crowded := [p for p in places if p["kind"] == CROWD]:
+                    crowd.append(windows_of(doc, data, crowded))
+            yield pa.RecordBatch.from_pylist(rows, schema=PIECES)
+            key, half, doc, at = np.concatenate(crowd, axis=1)
+            order = np.lexsort((at, doc, half, key))
+            key, half, doc, at = key[order], half[order], doc[order], at[order]
+            later = np.zeros(len(key), dtype=bool)
+            later[1:] = (key[1:] == key[:-1]) & (half[1:] == half[:-1])
+            new = ~later
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc[new]), pa.array(at[new].astype(np.int32)), pa.array(np.ones(new.sum(), np.int32)),
+                 pa.array(key[new]), pa.array(half[new]), pa.nulls(new.sum(), pa.binary())], schema=PIECES)
+            settled = _runs(doc[later], at[later])
+            yield pa.RecordBatch.from_arrays(
+                [*settled.columns, *(pa.nulls(settled.num_rows, PIECES.field(c).type) for c in ("key", "half", "text"))],
+                schema=PIECES)
 
     return _per_document(unsure, docs, "start", "windows", "kind", "key", how="inner").mapInArrow(
-        cut, "doc_id long, start int, key long, text binary, half long")
+        cut, "doc_id long, start int, windows int, key long, half long, text binary")
 
 
 def _compare(pieces: DataFrame, length: int, parts: int) -> DataFrame:
@@ -218,21 +248,15 @@ def _compare(pieces: DataFrame, length: int, parts: int) -> DataFrame:
         order = np.lexsort((place, doc, groups))
         groups, doc, place = groups[order], doc[order], place[order]
         later = np.flatnonzero(np.concatenate([[False], groups[1:] == groups[:-1]]))
-        later = later[np.lexsort((place[later], doc[later]))]
-        doc, place = doc[later], place[later]
-        opens = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (place[1:] != place[:-1] + 1)])) \
-            if len(doc) else np.zeros(0, dtype=int)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(doc[opens]), pa.array(place[opens].astype(np.int32)),
-             pa.array(np.diff(np.append(opens, len(doc))).astype(np.int32))], ["doc_id", "start", "windows"])
+        yield _runs(doc[later], place[later])
 
     return (pieces.where("text is not null").select("doc_id", "start", "key", "text").repartition(parts, "key")
             .mapInArrow(compare, "doc_id long, start int, windows int"))
 
 
 def _compare_hashes(pieces: DataFrame) -> DataFrame:
-    """Single windows whose 128-bit hash occurs earlier; what very many share is summed up before it moves."""
-    windows = pieces.where("text is null").select("key", "half", "doc_id", "start")
+    """Single windows whose two hashes occur together earlier."""
+    windows = pieces.where("half is not null").select("key", "half", "doc_id", "start")
     first = (windows.groupBy("key", "half").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
              .where("n > 1"))
     return (windows.join(first, ["key", "half"]).where(F.struct("doc_id", "start") != F.col("first"))
@@ -254,6 +278,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     found = stored(_meet(_deal(named, length, parts), parts), "stretches")
     pieces = stored(_cut_out(named, found.where(F.col("kind") != REPEATED), length), "unsure-text")
     repeated = (found.where(F.col("kind") == REPEATED).select("doc_id", "start", "windows")
+                .unionByName(pieces.where("key is null").select("doc_id", "start", "windows"))
                 .unionByName(_compare(pieces, length, parts)).unionByName(_compare_hashes(pieces)))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
