@@ -124,14 +124,9 @@ def stratified_split(df: DataFrame, key: str = "row_id", label: str = LABEL,
 # --------------------------------------------------------------------------- neighbours
 
 def _projection(features: Sequence[str], seed: int) -> list[float]:
-    """A fixed unit direction; all features weigh in, none vanishes."""
-    state = seed or 1
-    weights = []
-    for _ in features:
-        state = (1103515245 * state + 12345) % (2**31)
-        weights.append(0.5 + state / 2**31)
-    norm = math.sqrt(sum(w * w for w in weights))
-    return [w / norm for w in weights]
+    """A fixed unit direction, independent of those of other seeds."""
+    weights = np.random.default_rng(seed).standard_normal(len(features))
+    return [float(w) for w in weights / np.linalg.norm(weights)] if len(weights) else []
 
 
 def principal_direction(points: DataFrame, vec: str, dim: int, fallback_seed: int = 7) -> list[float]:
@@ -260,14 +255,14 @@ def exact_neighbours(points: DataFrame, key: str = "row_id", vec: str = "_vec",
 
 
 def approx_neighbours(points: DataFrame, key: str = "row_id", vec: str = "_vec", k: int = NEIGHBOURS,
-                      projections: int = 4, window: int | None = None) -> DataFrame:
+                      projections: int = 16, window: int | None = None) -> DataFrame:
     """Approximate k nearest neighbours: candidates from a fixed window along several projections.
 
     Each point compares itself with at most 2 × window × projections others,
     so the cost stays linear however large the minority grows; the result is
     not guaranteed exact.
     """
-    window = window or 2 * k
+    window = window or 8 * k
     dims = points.select(F.size(vec)).head()
     dim = dims[0] if dims else 0
     base = points.select(F.col(key).alias("_id"), F.col(vec).alias("_vec"))

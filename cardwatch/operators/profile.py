@@ -265,9 +265,10 @@ def column_profile(df: DataFrame) -> DataFrame:
     n_rows = df.agg(F.count(F.lit(1))).scalar()
 
     num_counts = value_counts(_long_numeric(df, numeric))
-    num_distinct = num_counts.groupBy("column_name").agg(
-        F.sum("cnt").alias("non_null"), F.count(F.lit(1)).alias("distinct_count")
-    )
+    exact = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in numeric]
+    # as text, because doubles merge long card numbers
+    num_distinct = value_counts(df.select(F.inline(F.array(*exact))).where("value is not null")).groupBy(
+        "column_name").agg(F.sum("cnt").alias("non_null"), F.count(F.lit(1)).alias("distinct_count"))
     quarts = exact_quantiles(num_counts, ["column_name"], "value", "cnt", QUARTILES, QUARTILE_NAMES)
     moments = _moments(df, numeric)
     numeric_part = (

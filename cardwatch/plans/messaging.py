@@ -19,7 +19,7 @@ def decode_transaction_messages(spark: SparkSession, data_dir: str) -> DataFrame
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that cannot be decoded, with the first failing check."""
-    return messages.rejects(_messages(spark, data_dir))
+    return messages.rejects(_messages(spark, data_dir)).select("msg_offset", "reason")
 
 
 def write_quarantine(spark: SparkSession, data_dir: str, path: str) -> None:

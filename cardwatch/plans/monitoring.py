@@ -176,9 +176,16 @@ def _long(table: str, keep: str) -> str:
     )
 
 
+# Chebyshev fit of erfc(x) = t * exp(-x^2 + P(t)), t = 1 / (1 + x / 2), for x >= 0
+# (relative error below 1.2e-7): the polynomial's coefficients, lowest first.
+ERFC_COEFFICIENTS = [
+    -1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
+    0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277,
+]
+
+
 def _erfc_sql(x: str) -> str:
-    """erfc(x) for x >= 0 with the same Chebyshev fit as the Spark expression."""
-    from cardwatch.functions.stats import ERFC_COEFFICIENTS
+    """erfc(x) for x >= 0, good to about 7 digits; the Spark expression is exact to about 14."""
 
     t = f"(1.0 / (1.0 + ({x}) / 2.0))"
     poly = f"{ERFC_COEFFICIENTS[-1]}"

@@ -179,11 +179,11 @@ def profile_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 _ALL_LONG_NUM = "\nUNION ALL\n".join(
-    f"SELECT {pos} AS position, '{n}' AS column_name, {_sql_value(n)} AS v, NULL::VARCHAR AS t FROM payments"
+    f"SELECT {pos} AS position, '{n}' AS column_name, {_sql_value(n)} AS v, NULL::VARCHAR AS t, CAST({n} AS VARCHAR) AS x FROM payments"
     for pos, n in _NUMERIC
 )
 _ALL_LONG_TEXT = "\nUNION ALL\n".join(
-    f"SELECT {pos} AS position, '{n}' AS column_name, NULL::DOUBLE AS v, {n} AS t FROM payments"
+    f"SELECT {pos} AS position, '{n}' AS column_name, NULL::DOUBLE AS v, {n} AS t, {n} AS x FROM payments"
     for pos, n in _TEXT
 )
 
@@ -201,7 +201,7 @@ SELECT CAST(l.position AS INTEGER) AS position, l.column_name, ty.spark_type,
        count(*) AS n_rows,
        count(coalesce(CAST(l.v AS VARCHAR), l.t)) AS non_null,
        100.0 * (count(*) - count(coalesce(CAST(l.v AS VARCHAR), l.t))) / count(*) AS null_pct,
-       count(DISTINCT coalesce(CAST(l.v AS VARCHAR), l.t)) AS distinct_count,
+       count(DISTINCT l.x) AS distinct_count,
        avg(l.v) AS mean, stddev_samp(l.v) AS std, min(l.v) AS min,
        quantile_cont(l.v, 0.25) AS q1, quantile_cont(l.v, 0.5) AS median,
        quantile_cont(l.v, 0.75) AS q3, max(l.v) AS max,

@@ -10,7 +10,6 @@ untouched test split, and a saved scaler-and-forest model with its signature.
 from __future__ import annotations
 
 import hashlib
-import os
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -23,7 +22,7 @@ from cardwatch.operators.scaling import PopulationStandardScaler
 from cardwatch.plans.common import distinct_payments, payments, score_requests
 from cardwatch.schema import LABEL, MODEL_FEATURES, PAYMENTS_SCHEMA
 from cardwatch.session import checkpoint_root, ensure_checkpoint_dir, work_path
-from cardwatch.sources.tables import read_parquet_if_exists, table_path
+from cardwatch.sources.tables import read_parquet_if_exists
 
 
 @dataclass
@@ -122,25 +121,31 @@ def train_and_save(spark: SparkSession, raw: DataFrame, path: str, run_table: st
 
 
 def model_path_for(spark: SparkSession, data_dir: str) -> str:
-    """Where the model trained on a data folder's payments is kept for this session's jobs."""
-    source = table_path(data_dir, "payments")
-    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/models/payments-{key}"
+    """Where the model for a data folder's payments is kept; other files or settings, another place."""
+    files = payments(spark, data_dir).select(
+        "_metadata.file_path", "_metadata.file_size", F.col("_metadata.file_modification_time").cast("double")
+    ).distinct().collect()
+    state = (sorted(map(tuple, files)), forest.TREES, forest.MAX_DEPTH, forest.MAX_BINS)
+    return f"{checkpoint_root(spark)}/models/payments-{hashlib.sha1(repr(state).encode()).hexdigest()[:16]}"
+
+
+def train_model(spark: SparkSession, data_dir: str) -> TrainedModel:
+    """Train on the payments as they are now and replace the model that the scoring jobs load."""
+    path = model_path_for(spark, data_dir)
+    return train_and_save(spark, payments(spark, data_dir), path, run_table=f"{checkpoint_root(spark)}/runs")
 
 
 def ensure_model(spark: SparkSession, data_dir: str) -> str:
-    """The saved model for ``data_dir``, trained and saved first when there is none."""
+    """The saved model for the payments as they are now, trained first when there is none."""
     path = model_path_for(spark, data_dir)
-    if read_parquet_if_exists(spark, f"{path}/metrics") is None:
-        train_and_save(spark, payments(spark, data_dir), path, run_table=f"{checkpoint_root(spark)}/runs")
-    return path
+    return path if read_parquet_if_exists(spark, f"{path}/metrics") is not None else train_model(spark, data_dir).path
 
 
 # --------------------------------------------------------------------------- queries
 
 def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the fraud model; one row of held-out metrics."""
-    return spark.read.parquet(f"{ensure_model(spark, data_dir)}/metrics")
+    return train_model(spark, data_dir).metrics
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,8 +234,7 @@ def ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted forest's size and the importance of each feature."""
-    model = PipelineModel.load(f"{ensure_model(spark, data_dir)}/model")
-    fitted = model.stages[-1]
+    fitted = train_model(spark, data_dir).model.stages[-1]
     importances = fitted.featureImportances.toArray().tolist()
     rows = [
         (i + 1, name, float(importances[i]), fitted.getNumTrees, fitted.totalNumNodes)
@@ -259,14 +263,13 @@ def batch_score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the fitted model next to those of its saved copy, reloaded in a new session."""
-    path = ensure_model(spark, data_dir)
-    original = PipelineModel.load(f"{path}/model")
+    original = train_model(spark, data_dir).model
     copy_path = work_path(spark, "model-copy")
-    original.write().overwrite().save(copy_path)
+    forest.save_model(original, forest.signature_rows(payments(spark, data_dir)), copy_path)
     first = forest.score(original, distinct_payments(spark, data_dir)).select("row_id", "prediction", "probability")
 
     fresh = spark.newSession()
-    reloaded = PipelineModel.load(copy_path)
+    reloaded, _ = forest.load_model(fresh, copy_path)
     again = forest.score(reloaded, distinct_payments(fresh, data_dir)).select(
         "row_id",
         F.col("prediction").alias("reloaded_prediction"),
@@ -296,7 +299,9 @@ OUTLIER_COLUMNS = ("lat", "long", "merch_lat", "merch_long")
 
 def clean_missing_outliers(spark: SparkSession, data_dir: str, iqr_factor: float = 3.0,
                            outlier_columns: tuple[str, ...] = OUTLIER_COLUMNS) -> DataFrame:
-    """Labelled payments with missing features filled by the median and far outliers dropped.
+    """Labelled payments with missing measures filled by the median and far outliers dropped.
+
+    Card numbers, zips and times are no measures: they keep their values, missing ones too.
 
     Medians and quartiles are approximate (mergeable sketches, one pass).  A
     row is dropped when one of ``outlier_columns`` (coordinates; not the
@@ -307,8 +312,10 @@ def clean_missing_outliers(spark: SparkSession, data_dir: str, iqr_factor: float
     from pyspark.ml.feature import Imputer
 
     rows = declared_payments(payments(spark, data_dir)).dropDuplicates(["row_id"]).where(F.col(LABEL).isin(0, 1))
-    doubles = rows.withColumns({c: F.col(c).cast("double") for c in MODEL_FEATURES})
-    filled = Imputer(inputCols=MODEL_FEATURES, outputCols=MODEL_FEATURES, strategy="median").fit(doubles).transform(doubles)
+    measures = [c for c in MODEL_FEATURES if c not in ("cc_num", "zip", "unix_time")]
+    doubles = rows.withColumns({c: F.col(c).cast("double") for c in measures})
+    filled = Imputer(inputCols=measures, outputCols=measures, strategy="median").fit(doubles).transform(doubles)
+    filled = filled.withColumns({c: F.col(c).cast(rows.schema[c].dataType) for c in measures})
     bounds = filled.agg(*[F.percentile_approx(c, [0.25, 0.75], 10000).alias(f"_q_{c}") for c in outlier_columns])
     keep = F.col(LABEL) == 1
     inside = F.lit(True)
