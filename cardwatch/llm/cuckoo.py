@@ -32,7 +32,7 @@ class CuckooFilter:
         return mark, first, first ^ (_spread(mark) & self.mask)
 
     def insert(self, digest: bytes) -> None:
-        """Add a digest; the table doubles only through :meth:`build`, so a full one raises."""
+        """Add a digest; a full table raises, and :meth:`build` makes a larger one."""
         mark, first, second = self._places(digest)
         for bucket in (first, second):
             free = np.flatnonzero(self.slots[bucket] == 0)

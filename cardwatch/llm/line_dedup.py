@@ -79,22 +79,30 @@ def build_filters(counts: DataFrame, threshold: int) -> DataFrame:
 
 
 def change_filters(filters: DataFrame, before: DataFrame, after: DataFrame, threshold: int) -> DataFrame:
-    """The filters after a change of counts: keys that became common go in, the others come out."""
+    """The filters after a change of counts: keys that became common go in, the others come out.
+
+    A filter that has no room left is built anew from its shard's common keys.
+    """
     shards = (filters.first() or {"shards": 1})["shards"]
     was, now = F.col("was") >= threshold, F.col("now") >= threshold
-    crossed = (before.withColumnRenamed("n_docs", "was")
+    touched = (before.withColumnRenamed("n_docs", "was")
                .join(after.withColumnRenamed("n_docs", "now"), "digest", "full")
-               .na.fill(0).where(was != now).select(_shard(shards).alias("shard"), "digest", now.alias("common")))
+               .na.fill(0).where(was | now)
+               .select(_shard(shards).alias("shard"), "digest", now.alias("common"), (was != now).alias("crossed")))
 
     def change(key: tuple, old: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        made = CuckooFilter(len(rows)) if old.empty else CuckooFilter(table=old["filter"][0])
-        for digest in rows.loc[~rows["common"].astype(bool), "digest"]:
+        common, crossed = (rows[c].astype(bool) for c in ("common", "crossed"))
+        made = CuckooFilter() if old.empty else CuckooFilter(table=old["filter"][0])
+        for digest in rows.loc[crossed & ~common, "digest"]:
             made.delete(digest)
-        for digest in rows.loc[rows["common"].astype(bool), "digest"]:
-            made.insert(digest)
+        try:
+            for digest in rows.loc[crossed & common, "digest"]:
+                made.insert(digest)
+        except OverflowError:
+            made = CuckooFilter.build(rows.loc[common, "digest"].tolist(), room=len(rows) // 4)
         return pd.DataFrame({"shards": [shards], "shard": [key[0]], "filter": [made.slots.tobytes()]})
 
-    return filters.groupBy("shard").cogroup(crossed.groupBy("shard")).applyInPandas(
+    return filters.groupBy("shard").cogroup(touched.groupBy("shard")).applyInPandas(
         change, "shards long, shard long, filter binary")
 
 

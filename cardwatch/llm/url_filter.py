@@ -64,6 +64,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     parted = pages.withColumns({"host": host, "path": path})
     hosts = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in sorted(shape["labels"]))))
     paths = F.array_distinct(F.array(*(F.substring("path", 1, n) for n in sorted(shape["lengths"]))))
+    hosts, paths = hosts.cast("array<string>"), paths.cast("array<string>")  # also without any rule
     forms = (parted.select("host", "path").distinct()
              .withColumn("rule_host", F.explode(hosts)).withColumn("rule_path", F.explode(paths)))
     block, bits = _place(blocks)
