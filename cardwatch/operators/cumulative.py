@@ -2,9 +2,9 @@
 
 A window ``partitionBy(g).orderBy(v)`` sends every row of group ``g`` to one
 task; a window with no partition sends the whole table there.  Both break on
-large or skewed data.  Here each group is first cut into value ranges at
-approximate quantiles of its (distinct) values, the window runs inside each
-range, and each range's offset comes from a small table of range totals.  The
+large or skewed data.  Here the rows are first dealt out by ranges of (group,
+value), as many as their size calls for; the window runs inside each range, and
+each range's offset comes from a small table of range totals.  The
 inputs are expected to be aggregated already (one row per group and order
 value), so a value repeated a billion times is a single row and cannot skew a
 range.
@@ -18,8 +18,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 32
-
 
 def reuse(df: DataFrame) -> DataFrame:
     """Write an aggregated table once to the shared checkpoint folder for several later branches.
@@ -44,7 +42,6 @@ def running_totals(
     group_cols: Sequence[str],
     order_col: str,
     sum_cols: Sequence[str],
-    n_ranges: int = DEFAULT_RANGES,
     next_col: str | None = None,
     descending: bool = False,
 ) -> DataFrame:
@@ -56,20 +53,10 @@ def running_totals(
     order value down.
     """
     src, groups = _with_group_key(df, group_cols)
-    probs = [i / n_ranges for i in range(1, n_ranges)]
     order = F.col(order_col)
-
-    cuts = src.groupBy(*groups).agg(
-        F.percentile_approx(order, probs, 1000).alias("_cuts")
-    )
-    right = cuts.select(*[F.col(g).alias(f"_r_{g}") for g in groups], "_cuts")
-    joined = src.join(
-        right, reduce(lambda a, b: a & b, [src[g].eqNullSafe(right[f"_r_{g}"]) for g in groups])
-    ).drop(*[f"_r_{g}" for g in groups])
-    rng = F.size(F.filter(F.col("_cuts"), lambda c: c <= order))
-    if descending:
-        rng = F.lit(n_ranges) - rng
-    ranged = joined.withColumn("_rng", rng).drop("_cuts")
+    # written once, since the windows and the range totals must see the same ranges
+    part = F.spark_partition_id()
+    ranged = reuse(src.repartitionByRange(*groups, order_col).withColumn("_rng", -part if descending else part))
 
     in_range = Window.partitionBy(*groups, "_rng").orderBy(order.desc() if descending else order.asc())
     local = ranged

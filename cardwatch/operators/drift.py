@@ -46,9 +46,9 @@ def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     )
 
 
-def aligned_counts(baseline: DataFrame, current: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS,
-                   salts: int = 16) -> DataFrame:
+def aligned_counts(baseline: DataFrame, current: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFrame:
     """(file_path, column_name, value, baseline_count, current_count) for values on either side."""
+    salts = int(baseline.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cur = (
         long_values(current, columns, [FILE])
         .groupBy(FILE, "column_name", "value")

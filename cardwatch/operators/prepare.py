@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.operators.cumulative import running_totals
+from cardwatch.operators.cumulative import reuse, running_totals
 from cardwatch.schema import LABEL, MODEL_FEATURES
 
 TEST_SHARE = 0.2
@@ -71,53 +71,51 @@ def stratified_split(df: DataFrame, key: str = "row_id", label: str = LABEL,
     plus one if it is among the classes with the largest remainders (ties to
     the smaller label; a null label is its own class, ordered last).  Within a
     class the rows first in ``split_order`` are chosen, which depends only on
-    the seed and the key.  Rows are bucketed by the first hex characters of
-    that order; whole buckets below the class's cut go to test and only the
-    one bucket holding the cut is ranked.  With five characters a class has at
-    most about a million (non-empty) buckets, so the window over bucket counts
-    stays small while the ranked bucket holds a millionth of the class.
+    the seed and the (unique) key.  Rows are counted in buckets by the first
+    hex characters of that order, and only the one bucket where the quota ends
+    is ranked, to find the class's last test row; all rows are then compared
+    with that one.  With five characters a class has at most about a million
+    (non-empty) buckets, so the window over bucket counts stays small while the
+    ranked bucket holds a millionth of the class.
     """
-    ordered = df.withColumn("_h", split_order(F.col(key), seed)).withColumn(
-        "_b", F.conv(F.substring("_h", 1, prefix_chars), 16, 10).cast("long")
-    )
-    buckets = ordered.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
-    classes = buckets.groupBy(label).agg(F.sum("_cnt").alias("_n"))
+    order = F.struct(split_order(F.col(key), seed).alias("h"), F.col(key).alias("k"))
+    ordered = df.select(F.col(label).alias("_label"), order.alias("_order")).withColumn(
+        "_bucket", F.substring("_order.h", 1, prefix_chars))
+    buckets = reuse(ordered.groupBy("_label", "_bucket").agg(F.count(F.lit(1)).alias("_cnt")))
+    classes = buckets.groupBy("_label").agg(F.sum("_cnt").alias("_n"))
     m = classes.agg(F.sum("_n")).scalar().cast("decimal(38,0)")
     total_test = F.ceil(F.lit(test_share).cast("decimal(38,10)") * m).cast("decimal(38,0)")
     share = F.col("_n").cast("decimal(38,0)") * total_test
     whole = F.floor(share / m)
     # the class table has one row per label, so windows over it are cheap
-    by_remainder = Window.orderBy(F.desc("_rest"), F.asc_nulls_last(label))
+    by_remainder = Window.orderBy(F.desc("_rest"), F.asc_nulls_last("_label"))
     quotas = (
         classes.withColumn("_base", whole.cast("long"))
         .withColumn("_rest", share - whole * m)
         .withColumn("_left", (total_test - F.sum("_base").over(Window.partitionBy())).cast("long"))
         .withColumn("_quota", F.col("_base") + (F.row_number().over(by_remainder) <= F.col("_left")).cast("long"))
-        .select(F.col(label).alias("_ql"), "_quota")
+        .select(F.col("_label").alias("_ql"), "_quota")
     )
     # at most 16^prefix_chars buckets per class whatever the data size, so a window per class is bounded
-    upto = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = buckets.withColumn("cum__cnt", F.sum("_cnt").over(upto))
-    placed = cum.join(quotas, cum[label].eqNullSafe(quotas["_ql"])).select(
-        F.col(label).alias("_pl"),
-        F.col("_b").alias("_pb"),
-        (F.col("cum__cnt") - F.col("_cnt")).alias("_before"),
-        F.col("cum__cnt").alias("_through"),
-        "_quota",
-    )
-    joined = ordered.join(placed, ordered[label].eqNullSafe(placed["_pl"]) & (ordered["_b"] == placed["_pb"]))
-    decided = joined.withColumn(
-        "_test",
-        F.when(F.col("_through") <= F.col("_quota"), F.lit(True))
-        .when(F.col("_before") >= F.col("_quota"), F.lit(False)),
+    upto = Window.partitionBy("_label").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = buckets.withColumn("_through", F.sum("_cnt").over(upto))
+    rank = F.col("_quota") - F.col("_through") + F.col("_cnt")
+    ends = (
+        cum.join(F.broadcast(quotas), F.col("_label").eqNullSafe(F.col("_ql")))
+        .where(F.col("_through") >= F.col("_quota"))
+        .groupBy("_ql").agg(F.min(F.struct("_bucket", rank.alias("rank"))).alias("_end"))
     )
-    rank_in_bucket = F.row_number().over(Window.partitionBy("_pl", "_pb").orderBy("_h", key))
-    cut = decided.where(F.col("_test").isNull()).withColumn(
-        "_test", (F.col("_before") + rank_in_bucket) <= F.col("_quota")
+    in_class = Window.partitionBy("_label").orderBy("_order")
+    last = reuse(
+        ordered.join(F.broadcast(ends), F.col("_label").eqNullSafe(F.col("_ql")) & (F.col("_bucket") == F.col("_end._bucket")))
+        .withColumn("_place", F.row_number().over(in_class))
+        .where(F.col("_place") == F.col("_end.rank"))
+        .select("_label", F.col("_order").alias("_last"))
     )
-    out = decided.where(F.col("_test").isNotNull()).unionByName(cut)
-    return out.withColumn("split", F.when(F.col("_test"), "test").otherwise("train")).drop(
-        "_h", "_b", "_pl", "_pb", "_before", "_through", "_quota", "_test"
+    return (
+        df.join(F.broadcast(last), F.col(label).eqNullSafe(F.col("_label")), "left")  # one row per class
+        .withColumn("split", F.when(order <= F.col("_last"), "test").otherwise("train"))
+        .drop("_label", "_last")
     )
 
 
@@ -265,7 +263,7 @@ def approx_neighbours(points: DataFrame, key: str = "row_id", vec: str = "_vec",
     window = window or 8 * k
     dims = points.select(F.size(vec)).head()
     dim = dims[0] if dims else 0
-    base = points.select(F.col(key).alias("_id"), F.col(vec).alias("_vec"))
+    base = reuse(points.select(F.col(key).alias("_id"), F.col(vec).alias("_vec")))
     candidates = None
     for s in range(projections):
         direction = _projection(range(dim), 101 + s)
@@ -306,8 +304,9 @@ def smote(scaled: DataFrame, neighbours: DataFrame, n_new: int, key: str = "row_
           features: Sequence[str] = MODEL_FEATURES, seed: int = SMOTE_SEED) -> DataFrame:
     """``n_new`` synthetic minority rows, each between a minority row and one of its neighbours.
 
-    Synthetic row s takes its base row, neighbour rank and gap from hashes of
-    (seed, s), so reruns and retries give the same rows.
+    The minority rows take turns as base row.  Synthetic row s takes its
+    neighbour and gap from hashes of (seed, s), so reruns and retries give the
+    same rows.  Only tables of the minority's size are joined.
     """
     spark = scaled.sparkSession
     columns = "synthetic_id long, base_row_id long, neighbour_row_id long, gap double, " + ", ".join(
@@ -315,31 +314,27 @@ def smote(scaled: DataFrame, neighbours: DataFrame, n_new: int, key: str = "row_
     )
     if n_new <= 0:
         return spark.createDataFrame([], columns)
-    minority = _rank_by(scaled.select(key, *features).withColumn("_o", F.col(key).cast("double")), "_o", key)
-    n_min = minority.count()
-    counts = neighbours.groupBy("row_id").agg(F.count(F.lit(1)).alias("_k"))
+    points = reuse(scaled.select(F.col(key).alias("base_row_id"), F.struct(*features).alias("_base")))
+    n_min = points.count()
     if n_min < 2:
         raise ValueError("oversampling needs at least two minority rows")
-    s = F.col("id")
-    synth = spark.range(1, n_new + 1).select(
-        s.alias("synthetic_id"),
-        (F.floor(_unit(seed, s, "base") * n_min) + 1).cast("long").alias("_base_rank"),
-        _unit(seed, s, "neighbour").alias("_u"),
-        _unit(seed, s, "gap").alias("gap"),
-    )
-    bases = minority.select(F.col("_rank").alias("_base_rank"), F.col(key).alias("base_row_id"),
-                            *[F.col(c).alias(f"_b_{c}") for c in features])
-    with_base = synth.join(bases, "_base_rank").join(counts.withColumnRenamed("row_id", "base_row_id"), "base_row_id")
-    with_rank = with_base.withColumn("rank", (F.floor(F.col("_u") * F.col("_k")) + 1).cast("int"))
-    picked = with_rank.join(
-        neighbours.select(F.col("row_id").alias("base_row_id"), "rank", "neighbour_row_id"),
-        ["base_row_id", "rank"],
+    near = neighbours.join(points.select(F.col("base_row_id").alias("neighbour_row_id"), F.col("_base").alias("at")),
+                           "neighbour_row_id")
+    parents = (
+        _rank_by(points, "base_row_id", "base_row_id")
+        .join(near.groupBy(F.col("row_id").alias("base_row_id"))
+              .agg(F.array_sort(F.collect_list(F.struct("rank", "neighbour_row_id", "at"))).alias("_near")), "base_row_id")
+        .repartition(spark.sparkContext.defaultParallelism, "_rank")  # few rows make many
     )
-    nb = scaled.select(F.col(key).alias("neighbour_row_id"), *[F.col(c).alias(f"_n_{c}") for c in features])
-    full = picked.join(nb, "neighbour_row_id")
-    return full.select(
-        "synthetic_id", "base_row_id", "neighbour_row_id", "gap",
-        *[(F.col(f"_b_{c}") + F.col("gap") * (F.col(f"_n_{c}") - F.col(f"_b_{c}"))).alias(c) for c in features],
+    s = F.col("synthetic_id")
+    turns = F.when(F.col("_rank") <= n_new, F.sequence(F.col("_rank"), F.lit(n_new).cast("long"), F.lit(n_min).cast("long")))
+    pick = F.floor(_unit(seed, s, "neighbour") * F.size("_near")).cast("int")
+    return (
+        parents.withColumn("synthetic_id", F.explode(turns))
+        .select("synthetic_id", "base_row_id", "_base", F.get("_near", pick).alias("_to"), _unit(seed, s, "gap").alias("gap"))
+        .select("synthetic_id", "base_row_id", F.col("_to.neighbour_row_id").alias("neighbour_row_id"), "gap",
+                *[(F.col(f"_base.{c}") + F.col("gap") * (F.col(f"_to.at.{c}") - F.col(f"_base.{c}"))).alias(c)
+                  for c in features])
     )
 
 

@@ -7,43 +7,61 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.timefmt import text_day
 from cardwatch.operators import metrics, verdicts
+from cardwatch.operators.cumulative import reuse
 from cardwatch.plans.common import confirmations, payments, prediction_log
-from cardwatch.session import ensure_checkpoint_dir
+from cardwatch.session import work_path
+from cardwatch.sources.tables import read_parquet_if_exists
+from cardwatch.sources.versions import write_version
+
+
+MERGED_COLUMNS = ["trans_num", "trans_date_trans_time", "cc_num", "amt", "is_fraud", "prediction",
+                  "true_value", "confirmed_at"]
 
 
 def merge_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged transaction with its latest verdict as true_value, or nulls."""
-    return verdicts.merged_verdicts(prediction_log(spark, data_dir), confirmations(spark, data_dir))
+    """Store the prediction table with each transaction's latest verdict merged in, and return it."""
+    root = work_path(spark, "prediction-table")
+    merged = upsert_verdicts(prediction_log(spark, data_dir), confirmations(spark, data_dir),
+                             f"{root}/table", f"{root}/unmatched")
+    return merged.select(*MERGED_COLUMNS)
 
 
-def upsert_verdicts(spark: SparkSession, log: DataFrame, confirmations_df: DataFrame,
-                    table_path: str, rejects_path: str) -> None:
-    """Write the prediction table with true_value and confirmed_at merged in.
+def upsert_verdicts(log: DataFrame, confirmations_df: DataFrame, table_path: str, rejects_path: str) -> DataFrame:
+    """The prediction table's next version, with true_value and confirmed_at merged in.
 
-    The merge is a full rewrite of the table from the merged plan, so running
-    it again or with confirmations in another order gives the same table.
-    Unmatched confirmations are written to ``rejects_path``.
+    ``log`` may be the table's current version (``sources.versions``), which stays readable
+    until the new one is complete.  Running the merge again, or with confirmations in another
+    order, gives the same table.  Confirmations of unknown transactions go to ``rejects_path``,
+    also a table with versions.
     """
     deduped = log.dropDuplicates(["trans_num"])
-    merged = verdicts.attach_verdicts(deduped.drop("true_value", "confirmed_at"), confirmations_df)
-    merged.write.mode("overwrite").parquet(table_path)
-    verdicts.unmatched_confirmations(deduped, confirmations_df).write.mode("overwrite").parquet(rejects_path)
+    write_version(verdicts.unmatched_confirmations(deduped, confirmations_df), rejects_path)
+    return write_version(
+        verdicts.attach_verdicts(deduped.drop("true_value", "confirmed_at"), confirmations_df), table_path)
 
 
 def extend_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged transactions with a decided verdict, not yet in payments, labelled by the verdict."""
-    return verdicts.confirmed_training_rows(
-        payments(spark, data_dir), prediction_log(spark, data_dir), confirmations(spark, data_dir)
-    )
+    """Append logged transactions with a decided verdict to a training table, and return those rows."""
+    return append_confirmed_rows(
+        payments(spark, data_dir), prediction_log(spark, data_dir), confirmations(spark, data_dir),
+        work_path(spark, "training-table"))
 
 
-def append_confirmed_rows(spark: SparkSession, data_dir: str, training_path: str) -> int:
-    """Append the new confirmed rows to a training table; returns how many were added."""
-    ensure_checkpoint_dir(spark)
-    rows = extend_training_set(spark, data_dir)
-    checkpointed = rows.checkpoint()
-    added = checkpointed.count()
-    checkpointed.write.mode("append").parquet(training_path)
+def append_confirmed_rows(payments_df: DataFrame, log: DataFrame, confirmations_df: DataFrame,
+                          table_path: str) -> DataFrame:
+    """Append confirmed transactions that neither the payments nor the table have; returns the added rows.
+
+    The rows go to ``rows`` under ``table_path``, and their number to ``additions``.
+    """
+    spark = log.sparkSession
+    known = payments_df.select("trans_num")
+    earlier = read_parquet_if_exists(spark, f"{table_path}/rows")
+    if earlier is not None:
+        known = known.unionByName(earlier.select("trans_num"))
+    added = reuse(verdicts.confirmed_training_rows(known, log, confirmations_df))
+    added.write.mode("append").parquet(f"{table_path}/rows")
+    added.agg(F.count("*").alias("added"), F.current_timestamp().alias("added_at")).write.mode(
+        "append").parquet(f"{table_path}/additions")
     return added
 
 

@@ -69,8 +69,8 @@ def train(spark: SparkSession, raw: DataFrame, trees: int = forest.TREES, max_de
           smote_seed: int = prepare.SMOTE_SEED, forest_seed: int = forest.FOREST_SEED) -> TrainedModel:
     """Fit the scaler-and-forest model and evaluate it on the held-out split."""
     ensure_checkpoint_dir(spark)
-    rows = training_rows(raw)
-    split = prepare.stratified_split(rows, seed=split_seed).checkpoint()
+    rows = training_rows(raw).select("row_id", *MODEL_FEATURES, LABEL).checkpoint()
+    split = prepare.stratified_split(rows, seed=split_seed)
     train_part = split.where(F.col("split") == "train")
     test_part = split.where(F.col("split") == "test")
     scaler = PopulationStandardScaler(inputCols=MODEL_FEATURES).fit(train_part)

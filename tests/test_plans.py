@@ -5,7 +5,9 @@ import io
 
 import pytest
 
+from cardwatch.operators.verdicts import merged_verdicts
 from cardwatch.plans import evaluation, feedback, messaging, monitoring, profiling
+from cardwatch.plans.common import confirmations, prediction_log
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -33,5 +35,5 @@ def test_no_python_in_plan(spark, small_dir, query):
 def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(profiling.class_balance(spark, small_dir))
     assert "ReadSchema: struct<is_fraud:bigint>" in plan
-    plan = _plan(feedback.merge_confirmations(spark, small_dir))
+    plan = _plan(merged_verdicts(prediction_log(spark, small_dir), confirmations(spark, small_dir)))
     assert "merchant" not in plan.split("ReadSchema")[1].split("\n")[0]
