@@ -2,18 +2,16 @@
 
 Everything is distributed: the split ranks rows only inside the one hash
 bucket per class where the test quota ends, the neighbour search compares
-each minority row with a bounded, growing window of rows sorted along a
-projection (never all pairs), and synthetic rows are generated from a range
-and joined to their parents.
+each minority row only with cells of rows that can hold a closer one, and
+synthetic rows are made from a minority row that has its neighbours with it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
-
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +22,7 @@ TEST_SHARE = 0.2
 SPLIT_SEED = 42
 SMOTE_SEED = 50
 NEIGHBOURS = 5
+CELL_ROWS = 1024
 
 
 # --------------------------------------------------------------------------- signature
@@ -127,32 +126,6 @@ def _projection(features: Sequence[str], seed: int) -> list[float]:
     return [float(w) for w in weights / np.linalg.norm(weights)] if len(weights) else []
 
 
-def principal_direction(points: DataFrame, vec: str, dim: int, fallback_seed: int = 7) -> list[float]:
-    """The first principal axis of the points, from one aggregate of sums and cross products.
-
-    Sorting along the axis of widest spread makes the projection bound of
-    ``exact_neighbours`` prune the most.  Only dim·(dim+3)/2 + 1 numbers reach
-    the driver.
-    """
-    x = [F.col(vec)[i] for i in range(dim)]
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(x[i]).alias(f"s{i}") for i in range(dim)]
-    aggs += [F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i in range(dim) for j in range(i, dim)]
-    row = points.agg(*aggs).first()
-    n = row["n"] or 0
-    if n < 2:
-        return _projection(range(dim), fallback_seed)
-    mean = np.array([row[f"s{i}"] / n for i in range(dim)])
-    cov = np.zeros((dim, dim))
-    for i in range(dim):
-        for j in range(i, dim):
-            cov[i, j] = cov[j, i] = row[f"p{i}_{j}"] / n - mean[i] * mean[j]
-    values, vectors = np.linalg.eigh(cov)
-    axis = vectors[:, int(np.argmax(values))]
-    if not np.all(np.isfinite(axis)) or np.linalg.norm(axis) == 0:
-        return _projection(range(dim), fallback_seed)
-    return [float(a) for a in axis / np.linalg.norm(axis)]
-
-
 def _rank_by(df: DataFrame, order_col: str, key: str) -> DataFrame:
     """Add ``_rank`` (1 upward) by (order_col, key) without a global window."""
     per_value = df.groupBy(order_col).agg(F.count(F.lit(1)).alias("_c"))
@@ -168,88 +141,117 @@ def _distance(a: str, b: str) -> Column:
     return F.sqrt(F.aggregate(diffs, F.lit(0.0), lambda acc, v: acc + v))
 
 
+def _cells(points: DataFrame, dim: int, cell_rows: int) -> DataFrame:
+    """Add ``_cell``: points are halved along their widest feature until no cell has over ``cell_rows``.
+
+    Cells are numbered as in a binary tree, the halves of cell c being 2c and 2c + 1.
+    """
+    points = points.withColumn("_cell", F.lit(1).cast("long"))
+    x = [F.col("_vec")[i] for i in range(dim)]
+    sides = [F.struct((F.max(c) - F.min(c)).alias("width"), F.lit(i).alias("dim"), F.max(c).alias("high"),
+                      F.percentile_approx(c, 0.5).alias("middle")) for i, c in enumerate(x)]
+    while True:
+        cuts = reuse(points.groupBy("_cell").agg(F.count("*").alias("_n"), F.array(*sides).alias("_sides"))
+                     .where(F.col("_n") > cell_rows).select("_cell", F.array_max("_sides").alias("_cut")))
+        if cuts.isEmpty():
+            return points
+        value = F.get("_vec", F.col("_cut.dim"))
+        upper = (value > F.col("_cut.middle")) | (value == F.col("_cut.high"))
+        half = F.col("_cell") * 2 + upper.cast("long")
+        points = reuse(points.join(cuts, "_cell", "left").withColumn(
+            "_cell", F.when(F.col("_cut").isNull(), F.col("_cell")).otherwise(half)).drop("_cut"))
+
+
+def _closest(queries: pd.DataFrame, targets: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The k nearest targets of each query, ties to the smaller id."""
+    targets = targets.sort_values("_id")
+    ids, target_ids = queries["_id"].to_numpy(), targets["_id"].to_numpy()
+    if not len(ids) or not len(target_ids):
+        return pd.DataFrame({"_id": ids[:0], "nid": ids[:0], "dist": np.zeros(0)})
+    a, b = np.stack(queries["_vec"]), np.stack(targets["_vec"])
+    distances = np.zeros((len(a), len(b)))
+    for i in range(a.shape[1]):
+        distances += (a[:, i, None] - b[None, :, i]) ** 2
+    distances = np.sqrt(distances)
+    distances[ids[:, None] == target_ids] = np.inf
+    order = np.argsort(distances, axis=1, kind="stable")[:, :k]
+    nearest = np.take_along_axis(distances, order, axis=1)
+    row, place = np.nonzero(np.isfinite(nearest))
+    return pd.DataFrame({"_id": ids[row], "nid": target_ids[order[row, place]], "dist": nearest[row, place]})
+
+
+def _gap(dim: int, low: str, high: str, other_low: str, other_high: str) -> Column:
+    """Distance between two boxes, given as arrays of their lowest and highest values."""
+    sides = [F.greatest(F.lit(0.0), F.col(low)[i] - F.col(other_high)[i], F.col(other_low)[i] - F.col(high)[i])
+             for i in range(dim)]
+    return F.sqrt(sum((s * s for s in sides), F.lit(0.0)))
+
+
+def _visits(points: DataFrame, dim: int) -> DataFrame:
+    """Pairs (a, b) of different cells where b's box (low, high) is within reach of some point of a."""
+    def box(low: list[Column], high: list[Column]) -> list[Column]:
+        return [F.array(*map(F.min, low)).alias("low"), F.array(*map(F.max, high)).alias("high")]
+
+    x = [F.col("_vec")[i] for i in range(dim)]
+    leaves = reuse(points.groupBy("_cell").agg(*box(x, x), F.max("_reach").alias("reach")))
+    up = F.filter(F.transform(F.sequence(F.lit(0), F.lit(62)), lambda i: F.call_function("shiftright", F.col("_cell"), i)),
+                  lambda c: c > 0)
+    tree = reuse(leaves.select("_cell", "low", "high", F.explode(up).alias("b")).groupBy("b").agg(
+        *box([F.col("low")[i] for i in range(dim)], [F.col("high")[i] for i in range(dim)]),
+        F.max(F.col("_cell") == F.col("b")).alias("leaf")))
+    pairs = leaves.select(F.col("_cell").alias("a"), F.col("low").alias("a_low"), F.col("high").alias("a_high"),
+                          "reach", F.lit(1).cast("long").alias("b"))
+    found = None
+    while True:
+        pairs = reuse(pairs.join(tree, "b").where(_gap(dim, "a_low", "a_high", "low", "high") <= F.col("reach")))
+        ended = pairs.where("leaf and a <> b").select("a", "b", "low", "high")
+        found = ended if found is None else found.unionByName(ended)
+        pairs = pairs.where("not leaf").drop("low", "high", "leaf")
+        if pairs.isEmpty():
+            return found
+        pairs = pairs.withColumn("b", F.explode(F.array(F.col("b") * 2, F.col("b") * 2 + 1)))
+
+
 def exact_neighbours(points: DataFrame, key: str = "row_id", vec: str = "_vec", k: int = NEIGHBOURS,
-                     first_window: int | None = None, seed: int = 7) -> DataFrame:
+                     cell_rows: int = CELL_ROWS) -> DataFrame:
     """The k nearest other points of every point, exactly, by Euclidean distance.
 
     ``points`` holds (key, vec) with ``vec`` an array of doubles.  Points are
-    sorted along their first principal axis; each point first compares itself with
-    the ``first_window`` points on either side, then keeps doubling that
-    window only while a point outside it could still be closer: since
-    |projection difference| ≤ distance, a point is settled once both
-    neighbours just outside the window are farther along the projection than
-    its current k-th distance.  Ties go to the smaller neighbour key.
+    cut into cells of at most ``cell_rows``.  Each point is compared with its own
+    cell first; after that, only with cells whose bounding box is no farther
+    away than its k-th neighbour so far.  Ties go to the smaller neighbour key.
+    Of equal points, the k + 1 with the smallest keys stand for all.
     Returns (row_id, rank, neighbour_row_id, distance).
     """
-    spark = points.sparkSession
-    dims = points.select(F.size(vec)).head()
-    dim = dims[0] if dims else 0
-    direction = principal_direction(points, vec, dim, seed)
-    proj = F.aggregate(
-        F.zip_with(F.col(vec), F.array(*[F.lit(w) for w in direction]), lambda x, w: x * w),
-        F.lit(0.0),
-        lambda acc, v: acc + v,
-    )
-    ranked = _rank_by(points.select(F.col(key).alias("_id"), F.col(vec).alias("_vec")).withColumn("_p", proj), "_p", "_id")
-    ranked = ranked.checkpoint()
-    n = ranked.count()
-    if n <= 1:
-        return spark.createDataFrame([], "row_id long, rank int, neighbour_row_id long, distance double")
-    # a wider first window costs a few more distances per point but saves doubling rounds
-    window = first_window or 8 * k
-    others = ranked.select(F.col("_rank").alias("_nrank"), F.col("_id").alias("_nid"), F.col("_vec").alias("_nvec"),
-                           F.col("_p").alias("_np"))
-    pending = ranked.select("_id", "_rank", "_vec", "_p")
-    best = None
-    settled_parts = []
-    inner = 0
-    while True:
-        offsets = F.sequence(F.lit(inner + 1), F.lit(window))
-        probes = pending.select(
-            "_id", "_vec", "_rank",
-            F.explode(F.concat(offsets, F.transform(offsets, lambda d: -d))).alias("_d"),
-        ).withColumn("_nrank", F.col("_rank") + F.col("_d"))
-        found = probes.join(others, "_nrank").select(
-            "_id", F.struct(_distance("_vec", "_nvec").alias("dist"), F.col("_nid").alias("nid")).alias("_cand")
-        )
-        fresh = found.groupBy("_id").agg(F.collect_list("_cand").alias("_new"))
-        merged = fresh if best is None else best.join(fresh, "_id", "full_outer")
-        if best is not None:
-            merged = merged.select(
-                "_id", F.concat(F.coalesce("_top", F.array()), F.coalesce("_new", F.array())).alias("_new")
-            )
-        best = merged.select("_id", F.slice(F.array_sort("_new"), 1, k).alias("_top")).checkpoint()
-        # a point is settled when no point beyond the window can beat its k-th candidate
-        bounds = pending.join(best, "_id").select(
-            "_id", "_rank", "_vec", "_p", "_top",
-            F.when(F.size("_top") >= k, F.element_at("_top", k)["dist"]).alias("_r"),
-        )
-        lo = others.select(F.col("_nrank").alias("_lo_rank"), F.col("_np").alias("_lo_p"))
-        hi = others.select(F.col("_nrank").alias("_hi_rank"), F.col("_np").alias("_hi_p"))
-        checked = (
-            bounds.join(lo, bounds["_rank"] - window - 1 == lo["_lo_rank"], "left")
-            .join(hi, bounds["_rank"] + window + 1 == hi["_hi_rank"], "left")
-        )
-        settled_now = F.col("_r").isNotNull() & (
-            (F.col("_lo_p").isNull() | (F.col("_p") - F.col("_lo_p") > F.col("_r")))
-            & (F.col("_hi_p").isNull() | (F.col("_hi_p") - F.col("_p") > F.col("_r")))
-        ) | (F.col("_lo_p").isNull() & F.col("_hi_p").isNull())
-        status = checked.withColumn("_done", settled_now).checkpoint()
-        settled_parts.append(status.where("_done").select("_id", "_top"))
-        pending = status.where(~F.col("_done")).select("_id", "_rank", "_vec", "_p")
-        if pending.isEmpty():
-            break
-        best = best.join(pending.select("_id"), "_id", "left_semi")
-        inner, window = window, window * 2
-    result = settled_parts[0]
-    for part in settled_parts[1:]:
-        result = result.unionByName(part)
-    return result.select(F.col("_id").alias("row_id"), F.posexplode("_top").alias("_pos", "_c")).select(
-        "row_id",
-        (F.col("_pos") + 1).cast("int").alias("rank"),
-        F.col("_c.nid").alias("neighbour_row_id"),
-        F.col("_c.dist").alias("distance"),
-    )
+    everyone = reuse(points.select(F.col(key).cast("long").alias("_id"), F.col(vec).alias("_vec")))
+    first = everyone.select(F.size("_vec")).head()
+    if first is None:
+        return points.sparkSession.createDataFrame([], "row_id long, rank int, neighbour_row_id long, distance double")
+    dim = first[0]
+    found_type = "_id long, nid long, dist double"
+    place = F.row_number().over(Window.partitionBy("_vec").orderBy("_id"))
+    heads = reuse(everyone.withColumn("_place", place).where(F.col("_place") <= k + 1))
+    cells = _cells(heads.select("_id", "_vec"), dim, cell_rows)
+    near = reuse(cells.groupBy("_cell").applyInPandas(lambda part: _closest(part, part, k), found_type))
+    if not cells.where("_cell > 1").isEmpty():
+        reach = near.groupBy("_id").agg(F.when(F.count("*") == k, F.max("dist") * (1 + 1e-9)).alias("_reach"))
+        reaching = reuse(cells.join(reach, "_id", "left").fillna(float("inf"), ["_reach"]))
+        visits = reuse(_visits(reaching, dim))
+        visitors = (reaching.join(visits, reaching["_cell"] == visits["a"])
+                    .where(_gap(dim, "_vec", "_vec", "low", "high") <= F.col("_reach"))
+                    .select("a", "b", "_id", "_vec", F.lit(True).alias("visits")))
+        hosts = reaching.join(visits, reaching["_cell"] == visits["b"]).select(
+            "a", "b", "_id", "_vec", F.lit(False).alias("visits"))
+        near = near.unionByName(visitors.unionByName(hosts).groupBy("a", "b").applyInPandas(
+            lambda part: _closest(part[part["visits"]], part[~part["visits"]], k), found_type))
+    rank = F.row_number().over(Window.partitionBy("_id").orderBy("dist", "nid"))
+    best = near.withColumn("rank", rank).where(F.col("rank") <= k).select("_id", "rank", "nid", "dist")
+    last = heads.where(F.col("_place") == k + 1).select("_vec", F.col("_id").alias("_last"))
+    copied = heads.where(F.col("_place") <= k).select("_vec", F.col("_place").alias("rank"), F.col("_id").alias("nid"))
+    others = everyone.join(last, "_vec").where(F.col("_id") > F.col("_last")).join(copied, "_vec").select(
+        "_id", "rank", "nid", F.lit(0.0).alias("dist"))
+    return best.unionByName(others).select(
+        F.col("_id").alias("row_id"), "rank", F.col("nid").alias("neighbour_row_id"), F.col("dist").alias("distance"))
 
 
 def approx_neighbours(points: DataFrame, key: str = "row_id", vec: str = "_vec", k: int = NEIGHBOURS,

@@ -77,12 +77,13 @@ def test_smote_rows_lie_between_parents(spark, mid_dir):
     assert again.sort_values("synthetic_id").equals(synthetic.sort_values("synthetic_id"))
 
 
-def test_exact_neighbours_on_made_up_points_with_ties(spark):
+@pytest.mark.parametrize("cell_rows", [1024, 16])
+def test_exact_neighbours_on_made_up_points_with_ties(spark, cell_rows):
     rng = np.random.default_rng(11)
     pts = np.round(rng.normal(size=(120, 3)), 1)  # coarse values force distance ties
     pts[:10] = pts[0]  # a block of identical points
     df = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(pts)], "row_id long, _vec array<double>")
-    got = prepare.exact_neighbours(df, k=5).toPandas()
+    got = prepare.exact_neighbours(df, k=5, cell_rows=cell_rows).toPandas()
     for i in range(len(pts)):
         d = np.sqrt(((pts - pts[i]) ** 2).sum(1))
         want = sorted((d[j], j) for j in range(len(pts)) if j != i)[:5]
