@@ -152,7 +152,8 @@ def _cells(points: DataFrame, dim: int, cell_rows: int) -> DataFrame:
                       F.percentile_approx(c, 0.5).alias("middle")) for i, c in enumerate(x)]
     while True:
         cuts = reuse(points.groupBy("_cell").agg(F.count("*").alias("_n"), F.array(*sides).alias("_sides"))
-                     .where(F.col("_n") > cell_rows).select("_cell", F.array_max("_sides").alias("_cut")))
+                     .where(F.col("_n") > cell_rows).select("_cell", F.array_max("_sides").alias("_cut"))
+                     .where("_cut.width > 0"))  # equal points stay together
         if cuts.isEmpty():
             return points
         value = F.get("_vec", F.col("_cut.dim"))

@@ -154,3 +154,13 @@ def test_requests_answer_like_batch_scoring(spark, mid_dir):
         key = tuple(float(r[c]) for c in MODEL_FEATURES)
         if key in by_values:
             assert r.prediction == by_values[key]
+
+
+def test_neighbours_of_copies_and_of_no_points(spark):
+    schema = "row_id long, _vec array<double>"
+    copies = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(40)] + [(40, [1.0, 3.0])], schema)
+    got = prepare.exact_neighbours(copies, k=3, cell_rows=2).toPandas()
+    for i, near in got.sort_values("rank").groupby("row_id"):
+        assert near.neighbour_row_id.tolist() == [j for j in range(5) if j != i][:3]
+    assert len(got) == 41 * 3
+    assert prepare.exact_neighbours(copies.limit(0)).count() == 0
