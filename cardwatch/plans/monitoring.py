@@ -112,9 +112,11 @@ def latest_drop_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_file(spark: SparkSession, baseline: DataFrame, rows: DataFrame, out_dir: str,
-               batch_id: int | None = None) -> DataFrame:
+               batch_id: int | None = None, files: DataFrame | None = None) -> DataFrame:
     """Judge the files in ``rows``; on drift write their report and an alert.
 
+    ``files`` (file_path, file_mtime) lists the files where some may have no rows.
+
     Writes ``out_dir``/verdicts, ``out_dir``/reports and ``out_dir``/alerts
     (appending, or replacing one batch's part when ``batch_id`` is given) and
     returns the verdict rows with the file's row count and modification time.
@@ -124,6 +126,8 @@ def check_file(spark: SparkSession, baseline: DataFrame, rows: DataFrame, out_di
     ensure_checkpoint_dir(spark)
     tests = drift.column_tests(baseline, rows).checkpoint()
     sizes = rows.groupBy(FILE).agg(F.count(F.lit(1)).alias("n_rows"), F.max("file_mtime").alias("file_mtime"))
+    if files is not None:
+        sizes = files.join(sizes.drop("file_mtime"), FILE, "left").na.fill(0, ["n_rows"])
     verdicts = drift.dataset_verdicts(tests, sizes.select(FILE)).join(sizes, FILE).select(
         FILE, "file_mtime", "n_rows", "columns_tested", "columns_drifted", "share_drifted", "dataset_drift"
     ).checkpoint()

@@ -22,7 +22,7 @@ from cardwatch.operators.scaling import PopulationStandardScaler
 from cardwatch.plans.common import distinct_payments, payments, score_requests
 from cardwatch.schema import LABEL, MODEL_FEATURES, PAYMENTS_SCHEMA
 from cardwatch.session import checkpoint_root, ensure_checkpoint_dir, work_path
-from cardwatch.sources.tables import read_parquet_if_exists
+from cardwatch.sources.tables import read_parquet_if_exists, read_payments_csv
 
 
 @dataclass
@@ -141,6 +141,17 @@ def ensure_model(spark: SparkSession, data_dir: str) -> str:
     return path if read_parquet_if_exists(spark, f"{path}/metrics") is not None else train_model(spark, data_dir).path
 
 
+def train_from_csv(spark: SparkSession, csv_path: str, model_path: str) -> DataFrame:
+    """Train on a headed CSV export of the payments, whose first column is the row number; one row of metrics.
+
+    ``csv_path`` is a file or a folder of files with the same columns.
+    """
+    ensure_checkpoint_dir(spark)
+    raw = read_payments_csv(spark, csv_path).checkpoint()  # a file with line breaks in texts is parsed by one task
+    trained = train_and_save(spark, raw, model_path)
+    return trained.metrics.select(F.lit(raw.count()).cast("long").alias("csv_rows"), "*")
+
+
 # --------------------------------------------------------------------------- queries
 
 def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch.schema import PAYMENTS_SCHEMA
@@ -45,6 +48,26 @@ def read_payments_csv(spark: SparkSession, path: str,
     return reader.csv(path)
 
 
+def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """One headed CSV file whose columns may come in any order and case, with others among them.
+
+    Text is kept as it is; an empty field and a column that the header lacks are null; a whole
+    number may be written as 40413.0.
+    """
+    literal = re.sub(r"([\\*?\[\]{}^,])", r"\\\1", path)  # a path is read as a pattern
+    rows = (spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
+            .option("mode", "PERMISSIVE").csv(literal))
+    there = {name.strip().lower(): f"`{name.replace('`', '``')}`" for name in reversed(rows.columns)}
+
+    def typed(field: T.StructField) -> Column:
+        text = F.nullif(F.col(there[field.name]), F.lit("")) if field.name in there else F.lit(None).cast("string")
+        if isinstance(field.dataType, T.IntegralType):
+            text = text.try_cast("decimal(38,9)")
+        return text.try_cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(typed, schema.fields))
+
+
 def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet data at ``path``, or None when nothing was written there yet."""
     try:

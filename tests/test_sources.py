@@ -38,7 +38,7 @@ def test_newest_file_in_folder(spark, small_dir, tmp_path):
     assert files.newest_file(spark, str(folder)).endswith("a.csv")
     latest = files.read_newest_csv(spark, str(folder))
     assert latest.count() == 6
-    assert latest.select("file_path").distinct().first().file_path.endswith("a.csv")
+    assert latest.select("file_name").distinct().first().file_name == "a.csv"
 
 
 def test_jdbc_append_and_read_back(spark, small_dir):
