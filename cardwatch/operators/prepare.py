@@ -120,12 +120,6 @@ def stratified_split(df: DataFrame, key: str = "row_id", label: str = LABEL,
 
 # --------------------------------------------------------------------------- neighbours
 
-def _projection(features: Sequence[str], seed: int) -> list[float]:
-    """A fixed unit direction, independent of those of other seeds."""
-    weights = np.random.default_rng(seed).standard_normal(len(features))
-    return [float(w) for w in weights / np.linalg.norm(weights)] if len(weights) else []
-
-
 def _rank_by(df: DataFrame, order_col: str, key: str) -> DataFrame:
     """Add ``_rank`` (1 upward) by (order_col, key) without a global window."""
     per_value = df.groupBy(order_col).agg(F.count(F.lit(1)).alias("_c"))
@@ -214,13 +208,13 @@ def _visits(points: DataFrame, dim: int) -> DataFrame:
 
 
 def exact_neighbours(points: DataFrame, key: str = "row_id", vec: str = "_vec", k: int = NEIGHBOURS,
-                     cell_rows: int = CELL_ROWS) -> DataFrame:
-    """The k nearest other points of every point, exactly, by Euclidean distance.
+                     cell_rows: int = CELL_ROWS, slack: float = 0.0) -> DataFrame:
+    """The k nearest other points of every point, exactly unless ``slack`` is set, by Euclidean distance.
 
     ``points`` holds (key, vec) with ``vec`` an array of doubles.  Points are
     cut into cells of at most ``cell_rows``.  Each point is compared with its own
     cell first; after that, only with cells whose bounding box is no farther
-    away than its k-th neighbour so far.  Ties go to the smaller neighbour key.
+    away than its k-th neighbour so far, divided by 1 + ``slack``.  Ties go to the smaller neighbour key.
     Of equal points, the k + 1 with the smallest keys stand for all.
     Returns (row_id, rank, neighbour_row_id, distance).
     """
@@ -235,7 +229,7 @@ def exact_neighbours(points: DataFrame, key: str = "row_id", vec: str = "_vec",
     cells = _cells(heads.select("_id", "_vec"), dim, cell_rows)
     near = reuse(cells.groupBy("_cell").applyInPandas(lambda part: _closest(part, part, k), found_type))
     if not cells.where("_cell > 1").isEmpty():
-        reach = near.groupBy("_id").agg(F.when(F.count("*") == k, F.max("dist") * (1 + 1e-9)).alias("_reach"))
+        reach = near.groupBy("_id").agg(F.when(F.count("*") == k, F.max("dist") * (1 + 1e-9) / (1 + slack)).alias("_reach"))
         reaching = reuse(cells.join(reach, "_id", "left").fillna(float("inf"), ["_reach"]))
         visits = reuse(_visits(reaching, dim))
         visitors = (reaching.join(visits, reaching["_cell"] == visits["a"])
@@ -256,39 +250,14 @@ def exact_neighbours(points: DataFrame, key: str = "row_id", vec: str = "_vec",
 
 
 def approx_neighbours(points: DataFrame, key: str = "row_id", vec: str = "_vec", k: int = NEIGHBOURS,
-                      projections: int = 16, window: int | None = None) -> DataFrame:
-    """Approximate k nearest neighbours: candidates from a fixed window along several projections.
+                      slack: float = 0.5) -> DataFrame:
+    """Approximate k nearest neighbours: as :func:`exact_neighbours`, but cells that promise little are not visited.
 
-    Each point compares itself with at most 2 × window × projections others,
-    so the cost stays linear however large the minority grows; the result is
-    not guaranteed exact.
+    After its own cell, a point is compared with every cell that could hold a neighbour
+    1 + ``slack`` times closer than its k-th so far.  So each distance is at most 1 + ``slack``
+    times the true one of that rank, however many points there are.
     """
-    window = window or 8 * k
-    dims = points.select(F.size(vec)).head()
-    dim = dims[0] if dims else 0
-    base = reuse(points.select(F.col(key).alias("_id"), F.col(vec).alias("_vec")))
-    candidates = None
-    for s in range(projections):
-        direction = _projection(range(dim), 101 + s)
-        proj = F.aggregate(
-            F.zip_with(F.col("_vec"), F.array(*[F.lit(w) for w in direction]), lambda x, w: x * w),
-            F.lit(0.0), lambda acc, v: acc + v,
-        )
-        ranked = _rank_by(base.withColumn("_p", proj), "_p", "_id")
-        others = ranked.select(F.col("_rank").alias("_nrank"), F.col("_id").alias("_nid"), F.col("_vec").alias("_nvec"))
-        offsets = F.sequence(F.lit(1), F.lit(window))
-        probes = ranked.select(
-            "_id", "_vec", F.explode(F.concat(offsets, F.transform(offsets, lambda d: -d))).alias("_d"), "_rank"
-        ).withColumn("_nrank", F.col("_rank") + F.col("_d"))
-        found = probes.join(others, "_nrank").select("_id", "_nid", _distance("_vec", "_nvec").alias("dist"))
-        candidates = found if candidates is None else candidates.unionByName(found)
-    best = candidates.dropDuplicates(["_id", "_nid"]).groupBy("_id").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct("dist", F.col("_nid").alias("nid")))), 1, k).alias("_top")
-    )
-    return best.select(F.col("_id").alias("row_id"), F.posexplode("_top").alias("_pos", "_c")).select(
-        "row_id", (F.col("_pos") + 1).cast("int").alias("rank"),
-        F.col("_c.nid").alias("neighbour_row_id"), F.col("_c.dist").alias("distance"),
-    )
+    return exact_neighbours(points, key, vec, k, slack=slack)
 
 
 def feature_vector(features: Sequence[str] = MODEL_FEATURES) -> Column:

@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.functions.stats import erfc
 from cardwatch.functions.timefmt import epoch_ms_to_utc_text
-from cardwatch.operators import messages
+from cardwatch.operators import messages, prepare
 from cardwatch.plans import profiling, training
 from cardwatch.schema import MODEL_FEATURES
 from cardwatch.sources.streams import table_stream
@@ -77,6 +79,19 @@ def test_approximate_neighbours_find_nine_of_ten(spark, mid_dir):
     assert len(near & found) >= 0.9 * len(near)
 
 
+@pytest.mark.parametrize("n", [5_000, 50_000])
+def test_approximate_neighbours_find_nine_of_ten_of_many(spark, n):
+    rows = np.random.default_rng(n).standard_normal((n, 9))
+    points = spark.createDataFrame(pd.DataFrame({"row_id": range(n), "_vec": rows.tolist()}))
+    found = prepare.approx_neighbours(points).where("row_id % 100 = 0").select("row_id", "neighbour_row_id").collect()
+    near = set()
+    for i in range(0, n, 100):
+        distances = ((rows - rows[i]) ** 2).sum(axis=1)
+        distances[i] = np.inf
+        near |= {(i, int(j)) for j in np.argpartition(distances, 5)[:5]}
+    assert len(near & {tuple(r) for r in found}) >= 0.9 * len(near)
+
+
 def test_cleaning_keeps_declared_types(spark, small_dir):
     cleaned = training.clean_missing_outliers(spark, small_dir)
     stored = spark.read.parquet(f"{small_dir}/payments.parquet")
