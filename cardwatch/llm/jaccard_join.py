@@ -125,7 +125,7 @@ def _alike(rows: pa.Table, bounds: np.ndarray, least: float) -> pa.Table:
 
 def candidate_links(classes: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Links between sets that met in a bucket and whose sketches look alike."""
-    sets, runs, small = classes.select("rep", "sketch"), runs_for(recall, 2), []
+    sets, runs, small = classes.select("rep", "sketch"), runs_for(recall, MAX_LEVELS), []
     for level in range(1, MAX_LEVELS + 1):
         places = stored(follow_paths(sets, threshold, runs if level == 1 else 0).distinct(), "paths")
         sizes = places.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")

@@ -155,6 +155,17 @@ def test_near_copies_share_a_class(docs, nothing, texts):
     assert jaccard_join.near_duplicates(nothing).count() == 0
 
 
+def test_pairs_are_found_through_crowded_buckets(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BUCKET", 1)  # every shared bucket is split down to the last level
+    first = np.random.default_rng(6).integers(0, 2**32, (4000, jaccard_join.SKETCH), dtype="<u4")
+    second = first.copy()
+    second[:, :13] += 1  # 51 of 64 places agree, as at a similarity of 0.8
+    rows = [(2 * i + j, s.tobytes()) for i, pair in enumerate(zip(first, second)) for j, s in enumerate(pair)]
+    links = jaccard_join.candidate_links(spark.createDataFrame(rows, "rep long, sketch binary"), 0.8, 0.999)
+    found = {r.a // 2 for r in links.collect() if r.a // 2 == r.b // 2}
+    assert len(found) >= 0.998 * len(first)
+
+
 def test_benchmark_windows_are_found(spark, docs, nothing, texts):
     passage = re.sub("[a-z]", lambda m: m[0].upper(), " ".join(texts[4].split()[10:30]))
     items = spark.createDataFrame([(1, passage), (2, None), (3, "One"), (4, "...")], "item_id long, text string")
