@@ -26,10 +26,22 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of near copies, the one with the smallest doc_id stays."""
-    others = (jaccard_join.near_duplicates(docs.select("doc_id", "text")).where("doc_id <> class_id")
-              .select(F.col("doc_id").alias("copy_id")).distinct())
-    return docs.join(others, docs.doc_id == others.copy_id, "left_anti")
+    """Of near copies, the one with the smallest doc_id stays, once; so does one row of each repeated doc_id and text.
+
+    Rows are told apart by a 64-bit hash of doc_id and text, as one doc_id may have several texts.
+    Rows without doc_id stay.
+    """
+    rows = docs.withColumn("_row", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    known = stored(rows.where("_row is not null").groupBy("_row").agg(
+        F.min("doc_id").alias("id"), F.count("*").alias("times")), "rows")
+    classes = jaccard_join.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    first = (classes.select(F.col("doc_id").alias("_row"), "class_id").join(known, "_row")
+             .groupBy("class_id").agg(F.min(F.struct("id", "_row")).alias("first")).select("first._row"))
+    kept = rows.join(known.join(first, "_row", "left_anti").select("_row"), "_row", "left_anti")
+    if not known.where("times > 1").isEmpty():
+        alone = F.when(F.col("_row").isNull(), F.monotonically_increasing_id())
+        kept = kept.withColumn("_alone", alone).dropDuplicates(["_row", "_alone"])
+    return kept.select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cardwatch.llm import (
     cover_tree,
     decontamination,
@@ -155,6 +156,14 @@ def test_near_copies_share_a_class(docs, nothing, texts):
     assert jaccard_join.near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_near_copies_stays(spark, texts):
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[12]), (2, texts[3]), (3, texts[4]), (4, ""), (4, ""), (5, ""),
+            (None, texts[0]), (None, texts[0])]
+    got = corpus_pipeline.keep_one_of_each_class(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, got.collect())) == Counter(
+        [(1, texts[0]), (2, texts[3]), (3, texts[4]), (4, ""), (5, ""), (None, texts[0]), (None, texts[0])])
+
+
 def test_pairs_are_found_through_crowded_buckets(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BUCKET", 1)  # every shared bucket is split down to the last level
     first = np.random.default_rng(6).integers(0, 2**32, (4000, jaccard_join.SKETCH), dtype="<u4")
