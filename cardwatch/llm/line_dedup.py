@@ -27,6 +27,7 @@ from cardwatch.llm.storage import stored
 BLANKS = " \t\n\v\f\r"
 KEYS_PER_SHARD = 50_000
 BROADCAST_BYTES = 64 << 20
+FILTER_COPIES = 16  # so that the rows of a very common line are tested in several tasks
 _UPPER = re.compile("[A-Z]+")
 
 
@@ -106,13 +107,45 @@ def change_filters(filters: DataFrame, before: DataFrame, after: DataFrame, thre
         change, "shards long, shard long, filter binary")
 
 
+def _tested_in_shards(lines: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
+    """The ``lines`` (doc_id, digest) that their shard's filter knows; each filter travels ahead of its lines."""
+    unit = F.col("shard") * FILTER_COPIES
+    ahead = filters.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(FILTER_COPIES - 1)))).select(
+        (unit + F.col("copy")).alias("unit"), "filter")
+    placed = lines.withColumn("shard", _shard(shards)).select(
+        "doc_id", "digest", (unit + F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_COPIES))).alias("unit"))
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, table = None, np.zeros((1, 4), "<u2")
+        for batch in batches:
+            units, keep = batch.column("unit").to_numpy(), [np.zeros(0, np.int64)]
+            edges = [0, *(np.flatnonzero(np.diff(units)) + 1), len(units)] if len(units) else []
+            for first, last in zip(edges[:-1], edges[1:]):
+                brought = batch.column("filter")[first].as_py()
+                if brought is not None:
+                    held, table = units[first], np.frombuffer(brought, "<u2").reshape(-1, 4)
+                    first += 1
+                if units[last - 1] == held and first < last:
+                    found = b"".join(batch.column("digest").slice(first, last - first).to_pylist())
+                    known = contains_all(table, np.array([len(table)]), np.zeros(1, np.int64),
+                                         np.zeros(last - first, np.int64), np.frombuffer(found, np.uint8).reshape(-1, 16))
+                    keep.append(first + np.flatnonzero(known))
+            yield batch.select(["doc_id", "digest"]).take(pa.array(np.concatenate(keep)))
+
+    return (placed.unionByName(ahead, allowMissingColumns=True).repartition("unit")
+            .sortWithinPartitions("unit", F.col("filter").isNull()).mapInArrow(test, lines.schema))
+
+
 def _possible(docs: DataFrame, filters: DataFrame) -> DataFrame:
-    """doc_id and digest of the lines that may be common."""
+    """doc_id and digest of the lines that may be common.
+
+    Small filters go to the documents; beyond ``BROADCAST_BYTES`` the lines go to the filters.
+    """
     size = filters.agg(F.sum(F.octet_length("filter")), F.max("shards")).first()
     shipped = None
-    if size[0] and size[0] <= BROADCAST_BYTES:
+    if (size[0] or 0) <= BROADCAST_BYTES:
         tables = {r["shard"]: np.frombuffer(r["filter"], "<u2").reshape(-1, 4) for r in filters.collect()}
-        parts = [tables.get(i, np.zeros((1, 4), "<u2")) for i in range(size[1])]
+        parts = [tables.get(i, np.zeros((1, 4), "<u2")) for i in range(size[1] or 1)]
         lengths = np.array([len(p) for p in parts])
         shipped = docs.sparkSession.sparkContext.broadcast(
             (np.concatenate(parts), lengths, np.cumsum(lengths) - lengths))
@@ -134,7 +167,8 @@ def _possible(docs: DataFrame, filters: DataFrame) -> DataFrame:
                  pa.array([found[i] for i in keep], pa.binary())], ["doc_id", "digest"])
 
     schema = T.StructType([docs.schema["doc_id"], T.StructField("digest", T.BinaryType())])
-    return docs.select("doc_id", "text").mapInArrow(lines, schema)
+    found = docs.select("doc_id", "text").mapInArrow(lines, schema)
+    return found if shipped else _tested_in_shards(found, filters, size[1])
 
 
 def drop_common_lines(docs: DataFrame, counts: DataFrame, filters: DataFrame, threshold: int) -> DataFrame:

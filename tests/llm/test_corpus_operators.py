@@ -133,6 +133,16 @@ def test_common_lines_go(docs, nothing, texts):
     assert line_dedup.dedup_lines(nothing, 3).count() == 0
 
 
+def test_large_filters_sort_out_the_same_lines(docs, monkeypatch):
+    monkeypatch.setattr(line_dedup, "KEYS_PER_SHARD", 2)
+    counts = line_dedup.count_lines(docs)
+    filters = line_dedup.build_filters(counts, 2)
+    want = Counter(line_dedup._possible(docs, filters).collect())
+    monkeypatch.setattr(line_dedup, "BROADCAST_BYTES", 0)
+    assert Counter(line_dedup._possible(docs, filters).collect()) == want
+    assert 0 < want.total() < counts.agg({"n_docs": "sum"}).first()[0]
+
+
 def test_deleting_documents_takes_their_lines_back(docs):
     before = line_dedup.count_lines(docs)
     more = docs.where("doc_id < 8")
