@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm import (
+    centroids,
     cover_tree,
     decontamination,
     jaccard_join,
@@ -17,6 +18,7 @@ from cardwatch.llm import (
     token_counts,
     toxicity,
     url_filter,
+    whitening,
 )
 from cardwatch.llm.storage import scratch_path
 from cardwatch.sources.tables import read_table
@@ -104,3 +106,15 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of near-equal vectors that each embedding belongs to."""
     return cover_tree.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding after five rounds of k-means with 40 centroids."""
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return centroids.cluster_vectors(read_table(spark, data_dir, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of each embedding."""
+    return whitening.whiten_vectors(read_table(spark, data_dir, "embeddings"))
