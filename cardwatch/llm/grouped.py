@@ -10,18 +10,23 @@ from pyspark.sql import DataFrame
 
 
 def map_sorted_groups(df: DataFrame, key: str, work: Callable[[pa.Table, np.ndarray], pa.Table],
-                      schema: str) -> DataFrame:
+                      schema: str, rows_at_once: int = 1 << 62) -> DataFrame:
     """``work(rows, bounds)`` over all rows, clustered by the integer column ``key``.
 
     Group ``i`` is ``rows[bounds[i]:bounds[i + 1]]``; a call gets as many whole groups as came in
-    together.  The caller keeps single groups small.
+    together and hold at most ``rows_at_once`` rows, but at least one.  The caller keeps single groups small.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def finish(rows: pa.Table) -> Iterator[pa.RecordBatch]:
             keys = rows.column(key).to_numpy()
             bounds = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
-            yield from work(rows, bounds).combine_chunks().to_batches()
+            at = 0
+            while at < len(bounds) - 1:
+                end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + rows_at_once, side="right")) - 1)
+                some = rows.slice(bounds[at], bounds[end] - bounds[at])
+                yield from work(some, bounds[at:end + 1] - bounds[at]).combine_chunks().to_batches()
+                at = end
 
         waiting: list[pa.Table] = []
         for batch in batches:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardwatch.llm.grouped import map_sorted_groups
 from cardwatch.llm.hashing import CHUNK_BYTES, mixed, running_sums, sum_hashes
 from cardwatch.llm.repeats import repeat_groups
 from cardwatch.llm.storage import stored
@@ -30,6 +31,7 @@ RUN = 32
 LONGEST_STRETCH = 255
 WAITING_STRETCHES = 1_000_000
 CROWDED = 500
+PIECES_AT_ONCE = 3000  # of at most LONGEST_STRETCH windows each: about 1 MB of text is searched at a time
 STRETCH = np.dtype([("key", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("windows", "u1"),
                     ("inner", "u1")])
 FOUND = "doc_id long, start int, windows int, kind int, key long"
@@ -219,14 +221,10 @@ def _cut_out(docs: DataFrame, unsure: DataFrame, length: int) -> DataFrame:
         cut, "doc_id long, start int, windows int, key long, half long, text binary")
 
 
-def _compare(pieces: DataFrame, length: int, parts: int) -> DataFrame:
-    """Windows whose string starts earlier in another of the pieces that came to the same task."""
+def _compare(pieces: DataFrame, length: int) -> DataFrame:
+    """Windows whose string starts earlier in another piece of the same key; some whole keys are searched at a time."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = [b for b in batches if b.num_rows]
-        if not batches:
-            return
-        rows = pa.Table.from_batches(batches)
+    def compare(rows: pa.Table, bounds: np.ndarray) -> pa.Table:
         texts = rows.column("text").to_pylist()
         sizes = np.array([len(t) for t in texts])
         tail = np.arange(len(texts))  # closes each text with codes that no other text has there
@@ -248,10 +246,10 @@ def _compare(pieces: DataFrame, length: int, parts: int) -> DataFrame:
         order = np.lexsort((place, doc, groups))
         groups, doc, place = groups[order], doc[order], place[order]
         later = np.flatnonzero(np.concatenate([[False], groups[1:] == groups[:-1]]))
-        yield _runs(doc[later], place[later])
+        return pa.Table.from_batches([_runs(doc[later], place[later])])
 
-    return (pieces.where("text is not null").select("doc_id", "start", "key", "text").repartition(parts, "key")
-            .mapInArrow(compare, "doc_id long, start int, windows int"))
+    return map_sorted_groups(pieces.where("text is not null").select("doc_id", "start", "key", "text"), "key", compare,
+                             "doc_id long, start int, windows int", PIECES_AT_ONCE)
 
 
 def _compare_hashes(pieces: DataFrame) -> DataFrame:
@@ -279,7 +277,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     pieces = stored(_cut_out(named, found.where(F.col("kind") != REPEATED), length), "unsure-text")
     repeated = (found.where(F.col("kind") == REPEATED).select("doc_id", "start", "windows")
                 .unionByName(pieces.where("key is null").select("doc_id", "start", "windows"))
-                .unionByName(_compare(pieces, length, parts)).unionByName(_compare_hashes(pieces)))
+                .unionByName(_compare(pieces, length)).unionByName(_compare_hashes(pieces)))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
