@@ -14,7 +14,7 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_transaction_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed transaction rows of every valid topic message, replays included."""
-    return messages.decode(_messages(spark, data_dir))
+    return messages.decode(_messages(spark, data_dir)).drop("topic", "msg_partition")
 
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def encode_prediction_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_stream_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions delivered more than once: first delivery and number of copies."""
-    return messages.first_deliveries(decode_transaction_messages(spark, data_dir))
+    return messages.first_deliveries(messages.decode(_messages(spark, data_dir)))
 
 
 def request_rows_named(spark: SparkSession, data_dir: str) -> DataFrame:
