@@ -22,7 +22,8 @@ from cardwatch.operators.scaling import PopulationStandardScaler
 from cardwatch.plans.common import distinct_payments, payments, score_requests
 from cardwatch.schema import LABEL, MODEL_FEATURES, PAYMENTS_SCHEMA
 from cardwatch.session import checkpoint_root, ensure_checkpoint_dir, work_path
-from cardwatch.sources.tables import read_parquet_if_exists, read_payments_csv
+from cardwatch.sources.models import next_version, put_in_use, version_in_use, version_path
+from cardwatch.sources.tables import read_payments_csv
 
 
 @dataclass
@@ -120,8 +121,8 @@ def train_and_save(spark: SparkSession, raw: DataFrame, path: str, run_table: st
     return trained
 
 
-def model_path_for(spark: SparkSession, data_dir: str) -> str:
-    """Where the model for a data folder's payments is kept; other files or settings, another place."""
+def model_address(spark: SparkSession, data_dir: str) -> str:
+    """Where the model versions for a data folder's payments are kept; other files or settings, another place."""
     files = payments(spark, data_dir).select(
         "_metadata.file_path", "_metadata.file_size", F.col("_metadata.file_modification_time").cast("double")
     ).distinct().collect()
@@ -129,16 +130,31 @@ def model_path_for(spark: SparkSession, data_dir: str) -> str:
     return f"{checkpoint_root(spark)}/models/payments-{hashlib.sha1(repr(state).encode()).hexdigest()[:16]}"
 
 
+def train_next_version(spark: SparkSession, raw: DataFrame, address: str) -> TrainedModel:
+    """Train on ``raw`` and put the result in use at ``address``; versions before it stay as they are."""
+    version = next_version(spark, address)
+    trained = train_and_save(spark, raw, version_path(address, version), run_table=f"{checkpoint_root(spark)}/runs")
+    put_in_use(spark, address, version)
+    return trained
+
+
 def train_model(spark: SparkSession, data_dir: str) -> TrainedModel:
-    """Train on the payments as they are now and replace the model that the scoring jobs load."""
-    path = model_path_for(spark, data_dir)
-    return train_and_save(spark, payments(spark, data_dir), path, run_table=f"{checkpoint_root(spark)}/runs")
+    """Train on the payments as they are now and put the model in use for the scoring jobs."""
+    return train_next_version(spark, payments(spark, data_dir), model_address(spark, data_dir))
+
+
+def ensure_address(spark: SparkSession, data_dir: str) -> str:
+    """The address of the model for the payments as they are now, trained first when there is none."""
+    address = model_address(spark, data_dir)
+    if version_in_use(spark, address) is None:
+        train_model(spark, data_dir)
+    return address
 
 
 def ensure_model(spark: SparkSession, data_dir: str) -> str:
-    """The saved model for the payments as they are now, trained first when there is none."""
-    path = model_path_for(spark, data_dir)
-    return path if read_parquet_if_exists(spark, f"{path}/metrics") is not None else train_model(spark, data_dir).path
+    """The folder of the model version in use."""
+    address = ensure_address(spark, data_dir)
+    return version_path(address, version_in_use(spark, address))
 
 
 def train_from_csv(spark: SparkSession, csv_path: str, model_path: str) -> DataFrame:

@@ -1,30 +1,40 @@
 """Stream scoring: decode topic messages, score each transaction once, fan out to two sinks.
 
-Each micro-batch is handled by ``foreachBatch``: messages are decoded (bad
-ones quarantined with a reason), transactions already delivered — earlier in
-the batch or in an earlier batch — are dropped, the rest are scored with the
-saved model and written to the prediction table and the prediction topic.
-Both sinks are folders partitioned by batch id and overwritten per batch, and
-the checkpoint records which batches committed, so a restart or a replayed
-batch never writes a transaction twice.  Delivery counts are recorded only
-after both writes succeeded.
+Which transactions were already delivered is kept as keyed state, which forgets them
+after a while; no batch reads what earlier ones wrote.  ``foreachBatch`` then scores the
+new ones with the model version in use and writes them to the prediction table and the
+prediction topic.  Both sinks are folders partitioned by batch id and overwritten per batch.  A
+replayed batch starts from the state before it and takes the model version that it had, so it writes
+the same rows again.  Delivery counts come from the writes themselves.
+
+Messages that cannot be decoded go to the quarantine table by a stream of their own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from cardwatch.operators import forest, messages
-from cardwatch.plans.common import spread
 from cardwatch.schema import TRANSACTION_COLUMNS
-from cardwatch.sources.streams import earlier_batches, write_batch, write_topic
+from cardwatch.sources.models import version_in_use, version_path
+from cardwatch.sources.streams import write_batch, write_topic
+from cardwatch.sources.tables import read_parquet_if_exists
 
 PREDICTION_COLUMNS = TRANSACTION_COLUMNS + ["prediction"]
+REMEMBERED_DAYS = 30
+# the state's expiry needs this store; without the second setting a run up to the end of the topic would never stop
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 @dataclass
@@ -51,42 +61,122 @@ class ScoringSinks:
     def counts(self) -> str:
         return f"{self.root}/delivery_counts"
 
+    @property
+    def model_versions(self) -> str:
+        return f"{self.root}/model_versions"
 
-def score_batch(batch: DataFrame, batch_id: int, model: PipelineModel, sinks: ScoringSinks) -> None:
-    spark = batch.sparkSession
-    batch = spread(batch).persist()
-    try:
-        write_batch(messages.quarantine(batch), sinks.rejects, batch_id)
-        decoded = messages.first_delivery_rows(messages.decode(batch))
-        seen = earlier_batches(spark, sinks.table, batch_id)
-        if seen is not None:
-            decoded = decoded.join(seen.select("trans_num"), "trans_num", "left_anti")
-        scored = forest.score(model, decoded).select(*PREDICTION_COLUMNS)
-        write_batch(scored, sinks.table, batch_id)
-        written = spark.read.parquet(f"{sinks.table}/batch_id={batch_id}")
-        outgoing = messages.encode_predictions(written)
-        write_topic(outgoing, sinks.servers or sinks.topic_folder, sinks.topic, batch_id)
-        n = written.count()
-        counts = spark.createDataFrame(
-            [("prediction_table", n), ("prediction_topic", n)], "sink string, delivered long"
-        )
-        write_batch(counts, sinks.counts, batch_id)
-    finally:
-        batch.unpersist()
 
+class FirstDelivery(StatefulProcessor):
+    """Lets the first delivery of each key through and remembers the key for some days."""
+
+    def __init__(self, order: list[str], days: int):
+        self.order = order
+        self.days = days
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "delivered boolean", ttlDurationMs=self.days * 86_400_000)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timer_values: object) -> Iterator[Row]:
+        if not self.seen.exists():
+            self.seen.update((True,))
+            yield min(rows, key=lambda r: tuple(r[c] for c in self.order))
+
+    def close(self) -> None:
+        pass
+
+
+def once_each(decoded: DataFrame, days: int = REMEMBERED_DAYS) -> DataFrame:
+    """A stream's transactions, each as first delivered; one sent again within ``days`` is dropped.
+
+    Within a batch the lowest offset counts, then partition and place in the message.
+    """
+    return decoded.groupBy("trans_num").transformWithState(
+        FirstDelivery(messages.delivery_order(decoded), days), decoded.schema, "Append", "ProcessingTime")
+
+
+class ModelInUse:
+    """The model that a batch is scored with: the version in use at ``address`` when the batch first ran."""
+
+    def __init__(self, address: str, log: str):
+        self.address = address
+        self.log = log
+        self.loaded: tuple[int, PipelineModel] | None = None
+
+    def for_batch(self, spark: SparkSession, batch_id: int) -> tuple[int, PipelineModel]:
+        noted = read_parquet_if_exists(spark, f"{self.log}/batch_id={batch_id}")
+        row = noted.first() if noted is not None else None
+        version = row.version if row else version_in_use(spark, self.address)
+        if version is None:
+            raise ValueError(f"no model is in use at {self.address}")
+        if not row:
+            write_batch(spark.createDataFrame([(version,)], "version int").coalesce(1), self.log, batch_id)
+        if not self.loaded or self.loaded[0] != version:
+            self.loaded = version, PipelineModel.load(f"{version_path(self.address, version)}/model")
+        return self.loaded
 
-def start_scoring(source: DataFrame, model_path: str, sinks: ScoringSinks, checkpoint: str,
-                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start the scoring stream; the model (scaler and forest) is loaded once, here."""
-    model = PipelineModel.load(f"{model_path}/model")
-    writer = source.writeStream.foreachBatch(
-        lambda batch, batch_id: score_batch(batch, batch_id, model, sinks)
-    ).option("checkpointLocation", checkpoint)
+
+def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("n")), seen
+
+
+def score_batch(new: DataFrame, batch_id: int, model_in_use: ModelInUse, sinks: ScoringSinks) -> None:
+    """Score a batch's new transactions and write them to both sinks, then how many each got."""
+    spark = new.sparkSession
+    version, model = model_in_use.for_batch(spark, batch_id)
+    scored = forest.score(model, new).select(
+        *PREDICTION_COLUMNS, "probability", "msg_offset", F.lit(version).alias("model_version"))
+    rows, in_table = _counted(scored)
+    write_batch(rows, sinks.table, batch_id)
+    written = spark.read.schema(scored.schema).parquet(f"{sinks.table}/batch_id={batch_id}")
+    records, in_topic = _counted(messages.encode_predictions(written.select(*PREDICTION_COLUMNS)))
+    write_topic(records, sinks.servers or sinks.topic_folder, sinks.topic, batch_id)
+    counts = [("prediction_table", in_table.get["n"]), ("prediction_topic", in_topic.get["n"])]
+    write_batch(spark.createDataFrame(counts, "sink string, delivered long").coalesce(1), sinks.counts, batch_id)
+
+
+def _start(stream: DataFrame, work: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool,
+           processing_time: str | None) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(work).option("checkpointLocation", checkpoint)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    conf = stream.sparkSession.conf
+    before = {name: conf.get(name, None) for name in STATE_SETTINGS}
+    try:  # a stream keeps the settings it was started with
+        for name, value in STATE_SETTINGS.items():
+            conf.set(name, value)
+        return writer.start()
+    finally:
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
+
+
+def start_scoring(source: DataFrame, address: str, sinks: ScoringSinks, checkpoint: str, available_now: bool = True,
+                  processing_time: str | None = None, tasks: int | None = None,
+                  after_batch: Callable[[int], None] | None = None) -> StreamingQuery:
+    """Start the scoring stream with the model versions at ``address``; a switch counts from the next batch on.
+
+    ``tasks`` deals out the messages of a topic that arrives in fewer parts than the cluster has cores.
+    ``after_batch`` is called with each batch's number once its writes are done; if it fails, the batch runs again.
+    """
+    model_in_use = ModelInUse(address, sinks.model_versions)
+
+    def work(new: DataFrame, batch_id: int) -> None:
+        score_batch(new, batch_id, model_in_use, sinks)
+        if after_batch:
+            after_batch(batch_id)
+
+    decoded = messages.decode(source.repartition(tasks) if tasks else source)
+    return _start(once_each(decoded), work, checkpoint, available_now, processing_time)
+
+
+def start_quarantine(source: DataFrame, sinks: ScoringSinks, checkpoint: str, available_now: bool = True,
+                     processing_time: str | None = None) -> StreamingQuery:
+    """Write messages that cannot be decoded to the quarantine table, as they came and with the reason."""
+    return _start(messages.quarantine(source), lambda bad, i: write_batch(bad, sinks.rejects, i), checkpoint,
+                  available_now, processing_time)
 
 
 def prediction_table(spark: SparkSession, sinks: ScoringSinks) -> DataFrame:
