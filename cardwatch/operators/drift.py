@@ -1,22 +1,21 @@
 """Distribution drift of dropped files against a fixed baseline sample.
 
-Everything derives from one table, the aligned value counts: for each
-(file, column, value) how often the value occurs in the baseline and in the
-file.  Running totals over it (``cumulative.running_totals``, split into value
-ranges so that no group lands whole in one task) give both empirical CDFs,
-and a single grouped aggregation then yields every statistic at once:
-Kolmogorov–Smirnov, Wasserstein, Jensen–Shannon, chi-square and the
-two-proportion z-test.  The test a column gets depends on the baseline size
-and the column's number of distinct values.
-
-The baseline is replicated to every file by an equi-join on a salt (files
-fanned out over the salts, baseline values spread over them by hash), so the
-expansion runs in parallel and no file list passes through the driver.
+The baseline is counted once.  A file's distinct values are looked up in its running
+totals, which are split into value ranges so that no column lands whole in one task
+(``cumulative.running_totals``), and one grouped aggregation then yields every statistic:
+Kolmogorov–Smirnov, Wasserstein, Jensen–Shannon, chi-square and the two-proportion
+z-test.  The test a column gets depends on the baseline size and the column's number of
+distinct values.
+
+Only the aligned value counts and the histograms set each baseline value against every file, as they
+report them.  They do so by an equi-join on a salt, so the expansion runs in parallel and no
+file list passes through the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,11 +48,7 @@ def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
 def aligned_counts(baseline: DataFrame, current: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFrame:
     """(file_path, column_name, value, baseline_count, current_count) for values on either side."""
     salts = int(baseline.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cur = (
-        long_values(current, columns, [FILE])
-        .groupBy(FILE, "column_name", "value")
-        .agg(F.count(F.lit(1)).alias("current_count"))
-    )
+    cur = value_counts(current, columns)
     base = (
         long_values(baseline, columns)
         .groupBy("column_name", "value")
@@ -78,47 +73,133 @@ def _drifted(test: Column, score: Column, threshold: Column) -> Column:
     )
 
 
-def column_tests(baseline: DataFrame, current: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS,
-                 counts: DataFrame | None = None) -> DataFrame:
-    """Every statistic of every (file, column) pair with values on both sides.
+@dataclass(frozen=True)
+class BaselineIndex:
+    """A baseline sample counted once, in which the values of any number of files are looked up.
+
+    ``counts``: column_name, value, baseline_count, baseline_sum (value times count).
+    ``ranks``: the value at each rank of a column's sorted values, and the sum of all up to it.
+    ``columns``: one row a column, with its size, sum, highest value and spread.
+    """
+
+    rows: int
+    counts: DataFrame
+    ranks: DataFrame
+    columns: DataFrame
+
+
+def index_baseline(baseline: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> BaselineIndex:
+    """Count and sum up ``baseline``; it is a sample, so one row for each of its values is no burden."""
+    counts = reuse(
+        long_values(baseline, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("baseline_count"))
+        .withColumn("baseline_sum", F.col("value") * F.col("baseline_count")))
+    totals = running_totals(counts, ["column_name"], "value", ["baseline_count", "baseline_sum"])
+    before = F.col("cum_baseline_count") - F.col("baseline_count")
+    ranks = totals.select(
+        "column_name", F.explode(F.sequence(before + 1, F.col("cum_baseline_count"))).alias("rank"),
+        F.col("value").alias("rank_value"), before.alias("_before"),
+        (F.col("cum_baseline_sum") - F.col("baseline_sum")).alias("_sum"),
+    ).select("column_name", "rank", "rank_value",
+             (F.col("_sum") + (F.col("rank") - F.col("_before")) * F.col("rank_value")).alias("rank_sum"))
+    spread = long_values(baseline, columns).groupBy("column_name").agg(F.stddev_pop("value").alias("spread"))
+    whole = counts.groupBy("column_name").agg(
+        F.sum("baseline_count").alias("n"), F.count(F.lit(1)).alias("n_values"), F.sum("baseline_sum").alias("total"),
+        F.max(F.struct("value", "baseline_count")).alias("highest")).join(spread, "column_name")
+    return BaselineIndex(baseline.count(), counts, reuse(ranks), reuse(whole))
+
+
+def _looked_up(index: BaselineIndex, values: DataFrame) -> DataFrame:
+    """How many baseline values are equal to and at most each of ``values`` (column_name, value), and their sum.
+
+    All files' values are put in order with the baseline's once, however many files hold them.
+    """
+    asked = values.select("column_name", "value", F.lit(0).cast("long").alias("baseline_count"),
+                          F.lit(0.0).alias("baseline_sum"))
+    both = index.counts.unionByName(asked).groupBy("column_name", "value").agg(
+        F.sum("baseline_count").alias("baseline_count"), F.sum("baseline_sum").alias("baseline_sum"))
+    return running_totals(both, ["column_name"], "value", ["baseline_count", "baseline_sum"])
+
+
+def _area(low: tuple[Column, Column, Column], high: tuple[Column, Column, Column], n: Column) -> Column:
+    """The area under the baseline's distribution function between two places (value, count so far, sum so far)."""
+    (start, count, total), (end, later_count, later_total) = low, high
+    inside = F.when(later_count > count, end * (later_count - count) - (later_total - total)).otherwise(0.0)
+    return (end - start) * (count / n) + inside / n
+
+
+def value_counts(current: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFrame:
+    """(file_path, column_name, value, current_count) for the values that each file holds."""
+    return long_values(current, columns, [FILE]).groupBy(FILE, "column_name", "value").agg(
+        F.count(F.lit(1)).alias("current_count"))
+
+
+def column_tests(baseline: DataFrame, current: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFrame:
+    """:func:`tests_of_counts` for rows that are not counted yet."""
+    return tests_of_counts(index_baseline(baseline, columns), value_counts(current, columns))
+
+
+def tests_of_counts(index: BaselineIndex, current: DataFrame) -> DataFrame:
+    """Every statistic of every (file, column) pair with values on both sides; ``current`` is from ``value_counts``.
 
     Columns: file_path, column_name, n, m, n_distinct, baseline_rows, test,
     ks_stat, ks_p, wasserstein, normed, distance, chi_stat, chi_p, z, z_p,
     score (the chosen test's), drifted (at the verdict threshold 0.1).
+
+    Only a file's own values are walked.  Between two of them its distribution function is flat and the
+    baseline's rises, so the largest gap lies at an end and the area between both turns at most
+    once, at the baseline value of the file's rank.  Baseline values that a file lacks enter as sums.
     """
-    counts = reuse(counts if counts is not None else aligned_counts(baseline, current, columns))
-    baseline_rows = baseline.agg(F.count(F.lit(1))).scalar()
-    spread = long_values(baseline, columns).groupBy("column_name").agg(F.stddev_pop("value").alias("spread"))
-    sizes = counts.groupBy(FILE, "column_name").agg(
-        F.sum("baseline_count").alias("n"),
-        F.sum("current_count").alias("m"),
-        F.count(F.lit(1)).alias("n_distinct"),
-    )
-    cum = running_totals(
-        counts, [FILE, "column_name"], "value", ["baseline_count", "current_count"], next_col="next_value"
-    ).join(sizes, [FILE, "column_name"])
-    fb = F.col("cum_baseline_count") / F.col("n")
-    fc = F.col("cum_current_count") / F.col("m")
-    gap = F.abs(fb - fc)
-    p = F.col("baseline_count") / F.col("n")
-    q = F.col("current_count") / F.col("m")
+    keys = [FILE, "column_name"]
+    current = reuse(current)
+    sizes = current.groupBy(*keys).agg(F.sum("current_count").alias("m"))
+    places = _looked_up(index, current)
+    at = F.struct("value", "baseline_count", "cum_baseline_count", "cum_baseline_sum")
+    placed = current.join(places, ["column_name", "value"]).select(*keys, at.alias("at"), "current_count")
+    walked = (running_totals(placed, keys, "at", ["current_count"], next_col="next").join(sizes, keys)
+              .join(F.broadcast(index.columns), "column_name")  # one row a column
+              .withColumn("rank", F.expr("(cum_current_count * n + m - 1) div m")).join(index.ranks, ["column_name", "rank"]))
+    n, m, here, after = F.col("n"), F.col("m"), F.col("at"), F.col("next")
+    count, shared = F.col("current_count"), here["baseline_count"]
+    share = F.col("cum_current_count") / m
+    gap = F.greatest(F.abs(here["cum_baseline_count"] / n - share),
+                     F.abs((here["cum_baseline_count"] - shared) / n - (F.col("cum_current_count") - count) / m))
+    start = here["value"], here["cum_baseline_count"], here["cum_baseline_sum"]
+    turn = F.col("rank_value"), F.col("rank"), F.col("rank_sum")
+    end = (after["value"], after["cum_baseline_count"] - after["baseline_count"],
+           after["cum_baseline_sum"] - after["baseline_count"] * after["value"])
+    higher = _area(start, end, n) - share * (end[0] - start[0])
+    between = (F.when(turn[0] <= start[0], higher).when(turn[0] >= end[0], -higher)
+               .otherwise(share * (turn[0] - start[0]) - _area(start, turn, n)
+                          + _area(turn, end, n) - share * (end[0] - turn[0])))
+    above = F.when(n > start[1], F.col("total") - start[2] - (n - start[1]) * start[0]).otherwise(0.0) / n
+    first = (F.col("cum_current_count") == count) & (start[1] > shared)
+    below = F.when(first, start[0] * start[1] - start[2]).otherwise(0.0) / n
+    p, q = shared / n, count / m
     r = (p + q) / 2.0
-    expected = F.col("baseline_count") / F.col("n") * F.col("m")
-    per_group = cum.where((F.col("n") > 0) & (F.col("m") > 0)).groupBy(FILE, "column_name").agg(
-        F.first("n").alias("n"),
-        F.first("m").alias("m"),
-        F.first("n_distinct").alias("n_distinct"),
+    expected = p * m
+    sums = walked.groupBy(*keys).agg(
+        *[F.first(c).alias(c) for c in ("n", "m", "n_values", "highest", "spread")],
         F.max(gap).alias("ks_stat"),
-        F.coalesce(
-            F.sum(F.when(F.col("next_value").isNotNull(), gap * (F.col("next_value") - F.col("value")))),
-            F.lit(0.0),
-        ).alias("wasserstein"),
+        F.sum(F.greatest(F.when(after.isNull(), above).otherwise(between), F.lit(0.0)) + below).alias("wasserstein"),
         F.sum(F.when(p > 0, p * F.log(p / r)).otherwise(0.0)).alias("_kl_p"),
-        F.sum(F.when(q > 0, q * F.log(q / r)).otherwise(0.0)).alias("_kl_q"),
-        F.sum(F.when(expected > 0, (F.col("current_count") - expected) ** 2 / expected)).alias("_chi"),
-        F.max((F.col("current_count") > 0) & (F.col("baseline_count") == 0)).alias("_unseen"),
-        F.max(F.struct("value", "baseline_count", "current_count")).alias("_top"),
+        F.sum(q * F.log(q / r)).alias("_kl_q"),
+        F.sum(F.when(expected > 0, (count - expected) ** 2 / expected)).alias("_chi"),
+        F.sum(shared).alias("_shared"),
+        F.count(F.lit(1)).alias("_values"),
+        F.count_if(shared > 0).alias("_shared_values"),
+        F.max(F.struct(here["value"].alias("value"), shared.alias("baseline_count"), "current_count")).alias("_last"),
+    )
+    missing = (F.col("n") - F.col("_shared")) / F.col("n")  # share of the baseline whose values the file lacks
+    highest = F.struct("highest.value", "highest.baseline_count", F.lit(0).cast("long").alias("current_count"))
+    per_group = sums.select(
+        *keys, "n", "m", "ks_stat", "wasserstein", "spread", "_kl_q",
+        (F.col("n_values") + F.col("_values") - F.col("_shared_values")).alias("n_distinct"),
+        (F.col("_kl_p") + missing * F.log(F.lit(2.0))).alias("_kl_p"),
+        (F.coalesce("_chi", F.lit(0.0)) + missing * F.col("m")).alias("_chi"),
+        (F.col("_values") > F.col("_shared_values")).alias("_unseen"),
+        F.greatest("_last", highest).alias("_top"),
     )
+    baseline_rows = F.lit(index.rows).cast("long")
     n, m = F.col("n"), F.col("m")
     lam = F.col("ks_stat") * F.sqrt(n * m / (n + m))
     pooled = (F.col("_top.baseline_count") + F.col("_top.current_count")) / (n + m)
@@ -134,7 +215,7 @@ def column_tests(baseline: DataFrame, current: DataFrame, columns: Sequence[str]
                .otherwise("z"))
         .otherwise(F.when(F.col("n_distinct") > FEW_VALUES, "wasserstein").otherwise("jensenshannon"))
     )
-    tests = per_group.join(F.broadcast(spread), "column_name", "left").select(
+    tests = per_group.select(
         FILE,
         "column_name",
         "n",

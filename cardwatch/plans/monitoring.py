@@ -111,11 +111,14 @@ def latest_drop_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.newest_file(drift_drops(spark, data_dir))
 
 
-def check_file(spark: SparkSession, baseline: DataFrame, rows: DataFrame, out_dir: str,
-               batch_id: int | None = None, files: DataFrame | None = None) -> DataFrame:
-    """Judge the files in ``rows``; on drift write their report and an alert.
+def file_sizes(rows: DataFrame) -> DataFrame:
+    """Row count and modification time of each file."""
+    return rows.groupBy(FILE).agg(F.count(F.lit(1)).alias("n_rows"), F.max("file_mtime").alias("file_mtime"))
 
-    ``files`` (file_path, file_mtime) lists the files where some may have no rows.
+
+def check_files(spark: SparkSession, baseline: drift.BaselineIndex, counts: DataFrame, sizes: DataFrame, out_dir: str,
+                batch_id: int | None = None) -> DataFrame:
+    """Judge the files in ``sizes`` by their value ``counts``; on drift write their report and an alert.
 
     Writes ``out_dir``/verdicts, ``out_dir``/reports and ``out_dir``/alerts
     (appending, or replacing one batch's part when ``batch_id`` is given) and
@@ -124,10 +127,7 @@ def check_file(spark: SparkSession, baseline: DataFrame, rows: DataFrame, out_di
     alert do not recompute them.
     """
     ensure_checkpoint_dir(spark)
-    tests = drift.column_tests(baseline, rows).checkpoint()
-    sizes = rows.groupBy(FILE).agg(F.count(F.lit(1)).alias("n_rows"), F.max("file_mtime").alias("file_mtime"))
-    if files is not None:
-        sizes = files.join(sizes.drop("file_mtime"), FILE, "left").na.fill(0, ["n_rows"])
+    tests = drift.tests_of_counts(baseline, counts).checkpoint()
     verdicts = drift.dataset_verdicts(tests, sizes.select(FILE)).join(sizes, FILE).select(
         FILE, "file_mtime", "n_rows", "columns_tested", "columns_drifted", "share_drifted", "dataset_drift"
     ).checkpoint()
@@ -155,7 +155,7 @@ def check_latest_file(spark: SparkSession, drops: DataFrame, baseline: DataFrame
     if done is not None:
         drops = drops.join(done, FILE, "left_anti")
     newest = drift.newest_file(drops)
-    verdicts = check_file(spark, baseline, newest, out_dir)
+    verdicts = check_files(spark, drift.index_baseline(baseline), drift.value_counts(newest), file_sizes(newest), out_dir)
     verdicts.select(FILE).write.mode("append").parquet(processed_path)
     return verdicts
 
