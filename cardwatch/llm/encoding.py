@@ -43,6 +43,12 @@ def _byte_of_symbol() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def _has_unassigned(text: str) -> bool:
+    """Whether a text holds characters that only some versions of Unicode know, so that libraries disagree on them."""
+    return (not text.isascii() and not text.replace("\n", " ").isprintable()
+            and any(unicodedata.category(c) == "Cn" for c in set(text)))
+
+
 def _layout(spec: dict) -> str:
     """``led``, ``free`` or ``other``: which of the faster ways gives the same ids."""
     model, pre = spec["model"], spec.get("pre_tokenizer") or {}
@@ -108,7 +114,7 @@ class TextEncoder:
 
     def _mark_words(self, text: str) -> str | None:
         """The text with END_MARK after each word, or None if only the library normalises it right."""
-        if "Σ" in text or "İ" in text or END_MARK in text \
+        if "Σ" in text or "İ" in text or END_MARK in text or _has_unassigned(text) \
                 or not unicodedata.is_normalized("NFC", text) or any(s in text for s in self.special):
             return None
         text = text.lower()

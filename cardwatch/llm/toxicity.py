@@ -28,7 +28,7 @@ STEM_LENGTHS = range(4, 9)
 KNOWN_WORDS = 200_000
 UNSEEN = (0.9, 0.5)  # weight of an exact and of a misspelled match that the sample did not have
 WORD = re.compile(r"[^\W_]+")
-QUOTES = re.compile("[\"“”„«»‹›‘]")
+OPENING, CLOSING = tuple('"“„«'), tuple('"”“»')
 
 
 class ToxicityModel(NamedTuple):
@@ -139,6 +139,23 @@ def learn(sample: DataFrame, prior: float, min_rows: int = 4, min_share: float =
     return ToxicityModel(lexicon, weights, 0.02)
 
 
+def in_quotation(chunks: list[str]) -> list[bool]:
+    """Which blank-separated parts of a text lie between an opening mark and the closing one after it.
+
+    A straight mark opens before a word and closes after one; after a digit it is an inch sign.
+    """
+    inside, opened = [False] * len(chunks), None
+    for i, chunk in enumerate(chunks):
+        if chunk.lstrip("([").startswith(OPENING):
+            opened = i
+        end = chunk.rstrip(".,;:!?)]")
+        if opened is not None and end.endswith(CLOSING) and (i > opened or len(end) > 1) and not (
+                end[-1] == '"' and end[-2:-1].isdigit()):
+            inside[opened:i + 1] = [True] * (i + 1 - opened)
+            opened = None
+    return inside
+
+
 class Scorer:
     """Scores texts; one per task, with the words it has met."""
 
@@ -163,12 +180,11 @@ class Scorer:
             weights = [self._weight(c) if w is None else w for c, w in zip(chunks, weights)]
         clean, last = 1.0 - self.model.base, None
         if any(weights):
+            inside = in_quotation(chunks)
             for i, weight in enumerate(weights):
                 if not weight:
                     continue
-                before = " ".join(chunks[max(0, i - self.window):i + 1])
-                after = " ".join(chunks[i:i + self.window + 1])
-                if QUOTES.search(before) and QUOTES.search(after):
+                if inside[i]:
                     weight *= self.quoted
                 elif last is not None and i - last <= self.window:
                     weight += (1 - weight) / 2

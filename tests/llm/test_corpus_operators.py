@@ -74,7 +74,8 @@ def nothing(spark):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_agrees_with_the_library(name, texts):
     encoder = TextEncoder(read_vocabulary(vocabulary(name))[0])
-    odd = ["a  b", " a ", "a \n \nb", "it's <|endoftext|> b", "x...,y", "é é", "ΑΣ Σ", "İ", "日本 12", "a\x01b", "\x1c"]
+    odd = ["a  b", " a ", "a \n \nb", "it's <|endoftext|> b", "x...,y", "é é", "ΑΣ Σ", "İ", "日本 12", "a\x01b", "\x1c",
+           "a\u0558b \u0558", "x\u088f", "\u1c89\n"]
     for text in odd + [t for t in texts if t]:
         want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert encoder.encode(text).tolist() == want and encoder.count(text) == len(want)
