@@ -6,6 +6,9 @@ keeps, with the columns it got; the last returns the packed pieces.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,17 +17,34 @@ from cardwatch.llm.storage import stored
 from cardwatch.sources.tables import read_table
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def any_columns(stage: Stage) -> Stage:
+    """The stage with all columns but doc_id and text out of its way, so that no name of theirs can clash."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        names = [c if c in ("doc_id", "text") else f"other_column_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), data_dir).toDF(*docs.columns)
+
+    return run_stage
+
+
+@any_columns
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score as toxic go."""
     model = queries.toxicity_model(docs, read_table(spark, data_dir, "labels"))
     return toxicity.score_documents(docs, model).where(F.col("score") < queries.TOXIC_FROM).select(*docs.columns)
 
 
+@any_columns
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Lines that ten or more documents share go; the documents stay."""
     return line_dedup.dedup_lines(docs, queries.COMMON_LINE).select(*docs.columns)
 
 
+@any_columns
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of near copies, the one with the smallest doc_id stays, once; so does one row of each repeated doc_id and text.
 
@@ -44,6 +64,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str)
     return kept.select(*docs.columns)
 
 
+@any_columns
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold benchmark passages go."""
     return decontamination.remove_documents(docs, read_table(spark, data_dir, "benchmark"))
