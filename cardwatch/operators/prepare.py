@@ -8,10 +8,11 @@ synthetic rows are made from a minority row that has its neighbours with it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,10 @@ SPLIT_SEED = 42
 SMOTE_SEED = 50
 NEIGHBOURS = 5
 CELL_ROWS = 1024
+MEETING = 24
+DESCENT_ROUNDS = 12
+SETTLED = 0.01  # share of points whose nearest neighbours may still change when the descent ends
+FOUND = "_id long, nid long, dist double"
 
 
 # --------------------------------------------------------------------------- signature
@@ -207,14 +212,114 @@ def _visits(points: DataFrame, dim: int) -> DataFrame:
         pairs = pairs.withColumn("b", F.explode(F.array(F.col("b") * 2, F.col("b") * 2 + 1)))
 
 
+Search = Callable[[DataFrame, int, int, int], DataFrame]
+
+
+def _own_cells(points: DataFrame, dim: int, k: int, cell_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The points with their cells, and the k nearest neighbours of each within its cell."""
+    cells = _cells(points, dim, cell_rows)
+    return cells, reuse(cells.groupBy("_cell").applyInPandas(lambda part: _closest(part, part, k), FOUND))
+
+
+def _by_cells(points: DataFrame, dim: int, k: int, cell_rows: int) -> DataFrame:
+    """Pairs (_id, nid, dist) that hold the k nearest neighbours of every point."""
+    cells, near = _own_cells(points, dim, k, cell_rows)
+    if cells.where("_cell > 1").isEmpty():
+        return near
+    reach = near.groupBy("_id").agg(F.when(F.count("*") == k, F.max("dist") * (1 + 1e-9)).alias("_reach"))
+    reaching = reuse(cells.join(reach, "_id", "left").fillna(float("inf"), ["_reach"]))
+    visits = reuse(_visits(reaching, dim))
+    visitors = (reaching.join(visits, reaching["_cell"] == visits["a"])
+                .where(_gap(dim, "_vec", "_vec", "low", "high") <= F.col("_reach"))
+                .select("a", "b", "_id", "_vec", F.lit(True).alias("visits")))
+    hosts = reaching.join(visits, reaching["_cell"] == visits["b"]).select(
+        "a", "b", "_id", "_vec", F.lit(False).alias("visits"))
+    return near.unionByName(visitors.unionByName(hosts).groupBy("a", "b").applyInPandas(
+        lambda part: _closest(part[part["visits"]], part[~part["visits"]], k), FOUND))
+
+
+def _turned(dim: int) -> Column:
+    """``_vec`` in axes of another direction, which keeps distances."""
+    axes = np.linalg.qr(np.random.default_rng(7).normal(size=(dim, dim)))[0]
+    return F.array(*[sum((F.col("_vec")[j] * float(axes[j, i]) for j in range(dim)), F.lit(0.0)) for i in range(dim)])
+
+
+def _shortest(pairs: DataFrame, size: int) -> DataFrame:
+    """(_id, near): up to ``size`` different neighbours of each point, as (dist, nid) in order."""
+    return pairs.groupBy("_id").agg(F.slice(F.array_sort(F.collect_set(F.struct("dist", "nid"))), 1, size).alias("near"))
+
+
+def _meetings(dim: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Compares all members that meet at a point; a pair is new to a member if it is shorter than its ``reach``."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
+            lists = batch.column("members")
+            sizes = np.diff(lists.offsets.to_numpy())
+            members = lists.flatten()
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            shape = len(sizes), int(sizes.max(initial=1))
+            ids, reach = np.full(shape, -1, dtype=np.int64), np.full(shape, -1.0)
+            at = np.zeros((*shape, dim))
+            ids[row, place] = members.field("_id").to_numpy()
+            reach[row, place] = members.field("reach").to_numpy()
+            at[row, place] = members.field("_vec").flatten().to_numpy().reshape(-1, dim)
+            distance = np.zeros((*shape, shape[1]))
+            for i in range(dim):
+                distance += (at[:, :, None, i] - at[:, None, :, i]) ** 2
+            distance = np.sqrt(distance)
+            new = (distance < reach[:, :, None]) & (ids[:, None, :] >= 0) & (ids[:, :, None] != ids[:, None, :])
+            row, one, other = np.nonzero(new)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[row, one]), pa.array(ids[row, other]),
+                                              pa.array(distance[row, one, other])], ["_id", "nid", "dist"])
+
+    return meet
+
+
+def _by_descent(points: DataFrame, dim: int, k: int, cell_rows: int) -> DataFrame:
+    """Pairs (_id, nid, dist) that hold most of the k nearest neighbours, by NN-descent.
+
+    Two cuts into cells in different directions give each point a first list.  Then the neighbours of
+    each point, and the points that have it as theirs, are compared with one another, which
+    improves their lists, until few change.  A point brings at most ``MEETING`` members together, so its
+    share of the work doesn't grow with the number of points.
+    """
+    size = 2 * k + 2
+    cells, near = _own_cells(points, dim, size, cell_rows)
+    if cells.where("_cell > 1").isEmpty():
+        return near
+    turned = _own_cells(points.withColumn("_vec", _turned(dim)), dim, size, cell_rows)[1]
+    plain = turned.join(points.select("_id", F.col("_vec").alias("_a")), "_id").join(
+        points.select(F.col("_id").alias("nid"), F.col("_vec").alias("_b")), "nid")
+    lists = reuse(_shortest(near.unionByName(plain.select("_id", "nid", _distance("_a", "_b").alias("dist"))), size))
+    n = points.count()
+    for _ in range(DESCENT_ROUNDS):
+        pairs = lists.select("_id", F.inline("near"))
+        known = lists.join(points, "_id").select(
+            "_id", "_vec", F.when(F.size("near") == size, F.element_at("near", -1)["dist"]).otherwise(float("inf")).alias("reach"))
+        both = pairs.select(F.col("_id").alias("at"), F.col("nid").alias("_id"), "dist").unionByName(
+            pairs.select(F.col("nid").alias("at"), "_id", "dist"))
+        members = both.distinct().join(known, "_id").groupBy("at").agg(
+            F.slice(F.array_sort(F.collect_list(F.struct("dist", "_id", "reach", "_vec"))), 1, MEETING).alias("members"))
+        found = members.select("members").mapInArrow(_meetings(dim), FOUND)
+        better = reuse(_shortest(pairs.unionByName(found), size))
+        changed = better.join(lists.select("_id", F.col("near").alias("before")), "_id").where(
+            F.slice("near", 1, k) != F.slice("before", 1, k)).count()
+        lists = better
+        if changed <= SETTLED * n:
+            break
+    return lists.select("_id", F.inline("near")).select("_id", "nid", "dist")
+
+
 def exact_neighbours(points: DataFrame, key: str = "row_id", vec: str = "_vec", k: int = NEIGHBOURS,
-                     cell_rows: int = CELL_ROWS, slack: float = 0.0) -> DataFrame:
-    """The k nearest other points of every point, exactly unless ``slack`` is set, by Euclidean distance.
+                     cell_rows: int = CELL_ROWS, search: Search = _by_cells) -> DataFrame:
+    """The k nearest other points of every point by Euclidean distance.
 
     ``points`` holds (key, vec) with ``vec`` an array of doubles.  Points are
     cut into cells of at most ``cell_rows``.  Each point is compared with its own
     cell first; after that, only with cells whose bounding box is no farther
-    away than its k-th neighbour so far, divided by 1 + ``slack``.  Ties go to the smaller neighbour key.
+    away than its k-th neighbour so far.  Ties go to the smaller neighbour key.
     Of equal points, the k + 1 with the smallest keys stand for all.
     Returns (row_id, rank, neighbour_row_id, distance).
     """
@@ -222,23 +327,9 @@ def exact_neighbours(points: DataFrame, key: str = "row_id", vec: str = "_vec",
     first = everyone.select(F.size("_vec")).head()
     if first is None:
         return points.sparkSession.createDataFrame([], "row_id long, rank int, neighbour_row_id long, distance double")
-    dim = first[0]
-    found_type = "_id long, nid long, dist double"
     place = F.row_number().over(Window.partitionBy("_vec").orderBy("_id"))
     heads = reuse(everyone.withColumn("_place", place).where(F.col("_place") <= k + 1))
-    cells = _cells(heads.select("_id", "_vec"), dim, cell_rows)
-    near = reuse(cells.groupBy("_cell").applyInPandas(lambda part: _closest(part, part, k), found_type))
-    if not cells.where("_cell > 1").isEmpty():
-        reach = near.groupBy("_id").agg(F.when(F.count("*") == k, F.max("dist") * (1 + 1e-9) / (1 + slack)).alias("_reach"))
-        reaching = reuse(cells.join(reach, "_id", "left").fillna(float("inf"), ["_reach"]))
-        visits = reuse(_visits(reaching, dim))
-        visitors = (reaching.join(visits, reaching["_cell"] == visits["a"])
-                    .where(_gap(dim, "_vec", "_vec", "low", "high") <= F.col("_reach"))
-                    .select("a", "b", "_id", "_vec", F.lit(True).alias("visits")))
-        hosts = reaching.join(visits, reaching["_cell"] == visits["b"]).select(
-            "a", "b", "_id", "_vec", F.lit(False).alias("visits"))
-        near = near.unionByName(visitors.unionByName(hosts).groupBy("a", "b").applyInPandas(
-            lambda part: _closest(part[part["visits"]], part[~part["visits"]], k), found_type))
+    near = search(heads.select("_id", "_vec"), first[0], k, cell_rows)
     rank = F.row_number().over(Window.partitionBy("_id").orderBy("dist", "nid"))
     best = near.withColumn("rank", rank).where(F.col("rank") <= k).select("_id", "rank", "nid", "dist")
     last = heads.where(F.col("_place") == k + 1).select("_vec", F.col("_id").alias("_last"))
@@ -250,14 +341,13 @@ def exact_neighbours(points: DataFrame, key: str = "row_id", vec: str = "_vec",
 
 
 def approx_neighbours(points: DataFrame, key: str = "row_id", vec: str = "_vec", k: int = NEIGHBOURS,
-                      slack: float = 0.5) -> DataFrame:
-    """Approximate k nearest neighbours: as :func:`exact_neighbours`, but cells that promise little are not visited.
+                      cell_rows: int = CELL_ROWS) -> DataFrame:
+    """Most of the k nearest neighbours of every point, by NN-descent instead of visits to other cells.
 
-    After its own cell, a point is compared with every cell that could hold a neighbour
-    1 + ``slack`` times closer than its k-th so far.  So each distance is at most 1 + ``slack``
-    times the true one of that rank, however many points there are.
+    The work for each point stays about the same however many there are.  Up to ``cell_rows`` points the
+    result is exact.
     """
-    return exact_neighbours(points, key, vec, k, slack=slack)
+    return exact_neighbours(points, key, vec, k, cell_rows, search=_by_descent)
 
 
 def feature_vector(features: Sequence[str] = MODEL_FEATURES) -> Column:

@@ -207,7 +207,7 @@ def minority_knn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minority_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate nearest fraudulent neighbours, each at most 1.5 times as far as the true one of its rank."""
+    """Most of the nearest fraudulent neighbours of every fraudulent payment, for very many of them."""
     ensure_checkpoint_dir(spark)
     return prepare.approx_neighbours(_scaled_fraud_points(spark, data_dir))
 
