@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from cardwatch.llm.hashing import Words, chunked, mixed
 from cardwatch.llm.storage import stored
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 6 << 20  # of item text; its index takes about ten times as much
 HITS = "array<struct<first:int,last:int,item:string>>"
 
 
@@ -35,23 +35,24 @@ def _spaced(words: Words, first: int, size: int) -> bytes:
 
 
 class ItemWindows:
-    """The word windows of some items, by width and hash, with the items that hold them."""
+    """The word windows of some items: by width, their sorted hashes, and the item and place that each comes from."""
 
     def __init__(self, items: list[tuple[str, str]], width: int):
-        owners: dict[int, dict[bytes, set[str]]] = {}
-        known = []
-        for item, text in items:
-            words = Words([text.encode("utf-8")])
-            known.append(words.hashes)
-            size = min(width, len(words.hashes))
-            for i in range(len(words.hashes) - size + 1 if size else 0):
-                owners.setdefault(size, {}).setdefault(_spaced(words, i, size), set()).add(item)
-        self.owners = owners
-        self.words = np.unique(np.concatenate(known)) if known else np.zeros(0, np.uint64)
-        self.hashes = {}
-        for size, windows in self.owners.items():
-            rows = np.array([Words([w]).hashes for w in windows], dtype=np.uint64).ravel()
-            self.hashes[size] = np.unique(_window_hashes(rows, np.arange(0, len(rows), size), size))
+        self.items = [item for item, _ in items]
+        self.text = Words([text.encode("utf-8") for _, text in items])
+        self.words = np.unique(self.text.hashes)
+        counts = self.text.counts()
+        self.windows = {}
+        for size in np.unique(np.minimum(counts[counts > 0], width)).tolist():
+            mine = np.flatnonzero(np.minimum(counts, width) == size)
+            n = counts[mine] - size + 1
+            owner = np.repeat(mine, n)
+            at = np.repeat(self.text.bounds[mine] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            hashes = _window_hashes(self.text.hashes, at, size)
+            order = np.lexsort((at, owner, hashes))
+            hashes, owner, at = hashes[order], owner[order], at[order]
+            new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])])
+            self.windows[size] = hashes[new], owner[new].astype(np.int32), at[new].astype(np.int32)
 
     def find(self, texts: list[bytes]) -> tuple[np.ndarray, list[list[tuple[int, int, str]]]]:
         """Each text's number of words, and its (first word, last word, item) for each window found."""
@@ -60,18 +61,16 @@ class ItemWindows:
         if len(self.words) and len(words.hashes):
             near = np.minimum(np.searchsorted(self.words, words.hashes), len(self.words) - 1)
             known = np.concatenate([[0], np.cumsum(self.words[near] == words.hashes)])
-            for size, hashes in self.hashes.items():
+            for size, (hashes, owner, place) in self.windows.items():
                 at = np.flatnonzero(known[size:] - known[:-size] == size)
-                if len(at):
-                    found = _window_hashes(words.hashes, at, size)
-                    at = at[hashes[np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)] == found]
-                texts_of = np.searchsorted(words.bounds, at, side="right") - 1
-                for i, text in zip(at.tolist(), texts_of.tolist()):
-                    if i + size > words.bounds[text + 1]:
-                        continue  # it would run into the next text
-                    first = int(i - words.bounds[text])
-                    hits[text] += [(first, first + size - 1, item)
-                                   for item in self.owners[size].get(_spaced(words, i, size), ())]
+                found = _window_hashes(words.hashes, at, size)
+                low, high = np.searchsorted(hashes, found), np.searchsorted(hashes, found, side="right")
+                text_of = np.searchsorted(words.bounds, at, side="right") - 1
+                # equal hashes, and the window doesn't run into the next text
+                for i in np.flatnonzero((high > low) & (at + size <= words.bounds[text_of + 1])).tolist():
+                    window, first = _spaced(words, at[i], size), int(at[i] - words.bounds[text_of[i]])
+                    hits[text_of[i]] += [(first, first + size - 1, self.items[owner[j]]) for j in range(low[i], high[i])
+                                         if _spaced(self.text, place[j], size) == window]
         return words.counts(), hits
 
 

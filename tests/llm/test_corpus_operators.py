@@ -198,6 +198,27 @@ def test_benchmark_windows_are_found(spark, docs, nothing, texts):
     assert decontamination.remove_documents(nothing, items).count() == 0
 
 
+def test_benchmark_hits_equal_a_plain_search(spark):
+    chance = random.Random(9)
+    texts = [" ".join(chance.choices("a b c. É".split(), k=chance.randint(0, 60))) for _ in range(80)]
+    items = [(i, " ".join(chance.choices("A b C é".split(), k=chance.randint(0, 9)))) for i in range(40)] + [(40, "a b a b a b a b")]
+    words = {i: WORD.findall(lowered(t)) for i, t in items}
+    got = {r.doc_id: r for r in decontamination.judge(decontamination.find_items(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string"), width=6)).collect()}
+    for i, text in enumerate(texts):
+        mine, hit, found = WORD.findall(lowered(text)), set(), set()
+        for item, own in words.items():
+            size = min(6, len(own))
+            windows = {tuple(own[k:k + size]) for k in range(len(own) - size + 1)} if own else set()
+            for k in range(len(mine) - size + 1):
+                if tuple(mine[k:k + size]) in windows:
+                    hit |= set(range(k, k + size))
+                    found.add(str(item))
+        assert (got[i].n_words, got[i].n_hit, got[i]["items"]) == (len(mine), len(hit), sorted(found))
+        assert got[i].contaminated == (len(hit) > 0 and 20 * len(hit) >= len(mine))
+
+
 def test_longest_rule_judges_a_url(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en/", "allow")],
                                   "rule_host string, rule_path string, verdict string")
