@@ -28,7 +28,7 @@ STEM_LENGTHS = range(4, 9)
 KNOWN_WORDS = 200_000
 UNSEEN = (0.9, 0.5)  # weight of an exact and of a misspelled match that the sample did not have
 WORD = re.compile(r"[^\W_]+")
-OPENING, CLOSING = tuple('"“„«'), tuple('"”“»')
+OPENING, CLOSING = tuple('"“„«‹‘'), tuple('"”“»›’')
 
 
 class ToxicityModel(NamedTuple):
