@@ -1,6 +1,6 @@
-"""What a card did before each of its payments.
+"""What a card did before each of its payments, and where cards paid before they met fraud.
 
-Each payment becomes three events on its card's time line: the question it
+For the history, each payment becomes three events on its card's time line: the question it
 asks, its arrival one second later, and its leaving the recent window.  Running
 totals over the events answer the questions without comparing payments in pairs.
 They run within one card and day and start from totals of the days before, so a
@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.operators.cumulative import reuse
+
 RECENT_SECONDS = 86_400
 DAY_SECONDS = 86_400
 EARTH_KM = 6371.0
@@ -73,3 +75,36 @@ def card_history(payments: DataFrame, recent: int = RECENT_SECONDS) -> DataFrame
         "row_id", "0L AS n_before", "0L AS n_24h", "0D AS amt_24h", "CAST(NULL AS long) AS seconds_since_last",
         "CAST(NULL AS double) AS km_from_last")
     return known.unionByName(unknown)
+
+
+def purchase_points(payments: DataFrame, within: int = 30 * DAY_SECONDS) -> DataFrame:
+    """Per shop: the cards that paid there, and how many of them met fraud anywhere within ``within`` seconds.
+
+    Shops are compared without outer spaces and in lower case.  Time is cut into stretches of ``within``
+    seconds.  A visit and a later fraud of the same stretch are always close enough; in the next stretch only the
+    earliest fraud and the latest visit matter.  So the first and last times of each stretch answer
+    for all pairs, and a card with very many payments is never compared with itself row by row.
+    """
+    time = F.col("unix_time")
+    shop = F.nullif(F.lower(F.trim("merchant")), F.lit(""))
+    timed = payments.select("cc_num", "is_fraud", time, shop.alias("merchant"),
+                            F.floor(time / within).alias("stretch")).where(F.col("cc_num").isNotNull())
+    visits = timed.where((F.col("is_fraud") == 0) & F.col("merchant").isNotNull()).groupBy(
+        "merchant", "cc_num", "stretch").agg(F.min(time).alias("first_visit"), F.max(time).alias("last_visit"))
+    nothing = F.lit(None).cast("long")
+    frauds = (
+        timed.where(F.col("is_fraud") == 1).groupBy("cc_num", "stretch")
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        .select("cc_num", F.inline(F.array(
+            F.struct(F.col("stretch"), F.col("last").alias("last_fraud"), nothing.alias("next_fraud")),
+            F.struct((F.col("stretch") - 1).alias("stretch"), nothing.alias("last_fraud"), F.col("first").alias("next_fraud")))))
+        .groupBy("cc_num", "stretch").agg(F.max("last_fraud").alias("last_fraud"), F.min("next_fraud").alias("next_fraud"))
+    )
+    hit = (F.col("first_visit") < F.col("last_fraud")) | (F.col("next_fraud") - F.col("last_visit") <= within)
+    shops = reuse(
+        visits.join(frauds, ["cc_num", "stretch"], "left")
+        .groupBy("merchant", "cc_num").agg(F.max(F.coalesce(hit, F.lit(False))).alias("hit"))
+        .groupBy("merchant").agg(F.count(F.lit(1)).alias("cards"), F.count_if("hit").alias("hit_cards")))
+    share = F.col("hit_cards").cast("double") / F.col("cards")
+    usual = shops.agg(F.sum("hit_cards").cast("double") / F.sum("cards")).scalar()
+    return shops.select("merchant", "cards", "hit_cards", share.alias("hit_share"), F.try_divide(share, usual).alias("lift"))

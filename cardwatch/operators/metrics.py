@@ -8,8 +8,9 @@ distinct score, never from a window over the whole table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -152,3 +153,48 @@ def roc_auc(df: DataFrame, label: str = "is_fraud", score: str = "score") -> Dat
         n_total.alias("n"),
         F.when((p_total > 0) & (n_total > 0), F.col("w") / (p_total.cast("double") * n_total)).alias("auc"),
     )
+
+
+def _corners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The corners of the lowest concave line above points that come in curve order.
+
+    Slopes are compared as products of whole counts, so rows on a straight stretch are told exactly.
+    """
+    kept: list[tuple[int, int, float]] = []
+    for batch in batches:
+        for genuine, frauds, threshold in zip(
+                batch["flagged_genuine"].tolist(), batch["flagged_frauds"].tolist(), batch["threshold"].tolist()):
+            while len(kept) > 1:
+                (x0, y0, _), (x1, y1, _) = kept[-2:]
+                if (frauds - y1) * (x1 - x0) < (y1 - y0) * (genuine - x1):
+                    break
+                kept.pop()
+            kept.append((genuine, frauds, threshold))
+    corners = pd.DataFrame(kept, columns=["flagged_genuine", "flagged_frauds", "threshold"])
+    yield corners.assign(corner=range(len(corners)))
+
+
+def roc_hull(df: DataFrame, label: str = "is_fraud", score: str = "score") -> DataFrame:
+    """The corners of the ROC curve's convex hull: the thresholds that are best for some cost of a false alarm.
+
+    Each range of the curve is thinned in its own task, and what is left of all ranges once more in a single
+    one.  No two stretches of a concave line share a slope, so over P frauds and N
+    genuine rows it has only in the order of the cube root of P x N corners, and the last task stays small.
+    Without rows of both classes there are no corners.
+    """
+    counts = reuse(score_counts(df, label, score))
+    totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    p_total, n_total = totals.select("P").scalar(), totals.select("N").scalar()
+    reached = running_totals(counts, [], "score", ["pos", "neg"], descending=True).select(
+        F.col("cum_neg").alias("flagged_genuine"), F.col("cum_pos").alias("flagged_frauds"),
+        F.col("score").alias("threshold"))
+    origin = totals.selectExpr("0L AS flagged_genuine", "0L AS flagged_frauds", "CAST(NULL AS double) AS threshold")
+    along = F.col("flagged_genuine") + F.col("flagged_frauds")  # grows from each point to the next
+    points = origin.unionByName(reached).where((p_total > 0) & (n_total > 0))
+    columns = "flagged_genuine long, flagged_frauds long, threshold double, corner int"
+    thinned = points.repartitionByRange(along).sortWithinPartitions(along).mapInPandas(_corners, columns)
+    hull = thinned.drop("corner").repartition(1).sortWithinPartitions(along).mapInPandas(_corners, columns)
+    return hull.select(
+        "corner", F.when(F.col("corner") > 0, F.col("threshold")).alias("threshold"),
+        (F.col("flagged_genuine").cast("double") / n_total).alias("fpr"),
+        (F.col("flagged_frauds").cast("double") / p_total).alias("tpr"), "flagged_frauds", "flagged_genuine")

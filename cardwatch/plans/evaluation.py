@@ -68,6 +68,11 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_auc(_stand_in_scores(spark, data_dir))
 
 
+def roc_hull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of that curve worth choosing as an alert threshold: the corners of its convex hull."""
+    return metrics.roc_hull(_stand_in_scores(spark, data_dir))
+
+
 _LOG = "(SELECT DISTINCT * FROM prediction_log WHERE is_fraud IN (0, 1) AND prediction IN (0, 1))"
 
 _COUNTS = f"""

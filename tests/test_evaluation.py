@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 import pytest
 
@@ -46,6 +48,40 @@ def test_auc_equals_pair_count_and_trapezoid(spark):
     assert auc == pytest.approx(trapezoid, rel=1e-12)
 
 
+def _hull_by_slopes(points):
+    """From each corner on, the farthest of the steepest ways; fractions keep slopes exact."""
+    corners, at = [points[0]], 0
+    while at < len(points) - 1:
+        x, y = points[at]
+        steep = [(Fraction(b - y, a - x) if a > x else float("inf"), i) for i, (a, b) in enumerate(points) if i > at]
+        at = max(steep)[1]
+        corners.append(points[at])
+    return corners
+
+
+def test_hull_has_the_corners_of_the_curve(spark):
+    rng = np.random.default_rng(11)
+    for size, digits in ((400, 3), (60, 1), (2, 3)):
+        labels = np.append(rng.integers(0, 2, size), [0, 1])
+        scores = np.round(rng.random(size + 2) * 0.7 + 0.3 * labels, digits)
+        df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(labels, scores)], "is_fraud long, score double")
+        reached = [(0, 0)] + [(int(((labels == 0) & (scores >= s)).sum()), int(((labels == 1) & (scores >= s)).sum()))
+                              for s in sorted(set(scores), reverse=True)]
+        hull = metrics.roc_hull(df).orderBy("corner").collect()
+        assert [(r.flagged_genuine, r.flagged_frauds) for r in hull] == _hull_by_slopes(reached)
+        assert [r.corner for r in hull] == list(range(len(hull)))
+        curve = {(r.threshold, r.fpr, r.tpr) for r in metrics.roc_curve(df).collect()}
+        assert {(r.threshold, r.fpr, r.tpr) for r in hull} <= curve
+    assert metrics.roc_hull(df.where("is_fraud = 0")).count() == 0
+
+
+def test_hull_of_payments_falls_in_slope(spark, mid_dir):
+    rows = E.roc_hull(spark, mid_dir).orderBy("corner").collect()
+    ways = [(b.flagged_genuine - a.flagged_genuine, b.flagged_frauds - a.flagged_frauds) for a, b in zip(rows, rows[1:])]
+    assert all(y0 * x1 > y1 * x0 for (x0, y0), (x1, y1) in zip(ways, ways[1:]))
+    assert (rows[0].threshold, rows[0].fpr, rows[0].tpr, rows[-1].fpr, rows[-1].tpr) == (None, 0.0, 0.0, 1.0, 1.0)
+
+
 def test_metrics_with_one_class_and_no_rows(spark):
     df = spark.createDataFrame([(0, 0), (0, 0)], "is_fraud long, prediction long")
     row = metrics.binary_metrics(df).collect()[0]

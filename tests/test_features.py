@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from cardwatch.operators.history import card_history
+from cardwatch.operators.history import card_history, purchase_points
 from cardwatch.plans import features
 from oracle import assert_same, duck
 
@@ -22,3 +22,18 @@ def test_history_at_the_edges(spark):
     assert got[3][:4] == (2, 2, 7.5, day) and abs(got[3][4] - 6371 * 3.141592653589793 / 2) < 1e-6
     assert got[4] == (3, 1, 1.0, 1, None)
     assert got[8] == (4, 0, 0.0, 89 * day - 11, None)
+
+
+def test_purchase_points_match_sql(spark, mid_dir, odd_dir):
+    for d in (mid_dir, odd_dir):
+        assert_same(features.common_purchase_points(spark, d), duck(d, features.COMMON_PURCHASE_POINTS_SQL))
+
+
+def test_purchase_points_at_the_edges_of_the_time_limit(spark):
+    visits = [("A ", 1, 100, 0), ("a", 2, 100, 0), ("a", 3, 100, 0), ("b", 4, 95, 0), ("b", 4, 5, 0), ("b", 5, 105, 0),
+              (None, 6, 100, 0), (" ", 6, 100, 0), ("c", 7, 100, 0)]
+    frauds = [("x", 1, 110, 1), (None, 2, 111, 1), ("x", 3, 100, 1), ("x", 4, 16, 1), ("x", 5, 104, 1)]
+    df = spark.createDataFrame(visits + frauds, "merchant string, cc_num long, unix_time long, is_fraud long")
+    got = {r.merchant: tuple(r)[1:] for r in purchase_points(df, within=10).collect()}
+    assert got == {"a": (3, 1, 1 / 3, 1 / 3 / (1 / 6)), "b": (2, 0, 0.0, 0.0), "c": (1, 0, 0.0, 0.0)}
+    assert [r.lift for r in purchase_points(df.where("is_fraud = 0"), within=10).collect()] == [None] * 3
