@@ -12,7 +12,10 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,38 +68,74 @@ def oversample(scaled: DataFrame, k: int = prepare.NEIGHBOURS, seed: int = prepa
     return prepare.smote(minority, neighbours, needed, seed=seed, features=features), neighbours, minority_label
 
 
-def train(spark: SparkSession, raw: DataFrame, trees: int = forest.TREES, max_depth: int = forest.MAX_DEPTH,
-          max_bins: int = forest.MAX_BINS, split_seed: int = prepare.SPLIT_SEED,
-          smote_seed: int = prepare.SMOTE_SEED, forest_seed: int = forest.FOREST_SEED) -> TrainedModel:
-    """Fit the scaler-and-forest model and evaluate it on the held-out split."""
-    ensure_checkpoint_dir(spark)
-    rows = training_rows(raw).select("row_id", *MODEL_FEATURES, LABEL).checkpoint()
-    split = prepare.stratified_split(rows, seed=split_seed)
-    train_part = split.where(F.col("split") == "train")
-    test_part = split.where(F.col("split") == "test")
-    scaler = PopulationStandardScaler(inputCols=MODEL_FEATURES).fit(train_part)
-    scaled = scaler.transform(train_part).select("row_id", *MODEL_FEATURES, LABEL)
-    synthetic, _, minority_label = oversample(scaled, seed=smote_seed)
-    balanced = scaled.drop("row_id").unionByName(
-        synthetic.select(*MODEL_FEATURES, F.lit(minority_label).cast("long").alias(LABEL))
-    )
-    weights = prepare.class_weights(balanced).select(LABEL, "weight")
-    weighted = balanced.join(F.broadcast(weights), LABEL)  # one row per class
-    # the forest reads its input twice (split candidates, then binning); write it once
-    assembled = forest.assemble(weighted).checkpoint()
-    fitted = forest.forest_estimator(trees, forest_seed, max_depth, max_bins).fit(assembled)
-    model = forest.scoring_pipeline(scaler, fitted)
-    scored = forest.score(model, test_part).select(LABEL, "prediction", "probability").checkpoint()
-    counts = metrics.binary_metrics(scored)
-    auc = metrics.roc_auc(scored, score="probability")
-    train_rows = assembled.agg(F.count(F.lit(1))).scalar()
-    result = counts.select(
-        train_rows.alias("train_rows"),
+class FraudClassifier(Estimator):
+    """Scaling, oversampling, class weights and forest as one stage that is fitted on labelled payments.
+
+    All of them are fitted on the rows given to ``fit`` alone, so cross-validation never lets a held-out fold
+    into them.  The fitted model scales and scores; it makes no rows.  The rows need a unique ``row_id``.
+    A class of a single row has no neighbours to make rows between: then its weight alone makes up for its size.
+    """
+
+    trees = Param(Params._dummy(), "trees", "number of trees", TypeConverters.toInt)
+    max_depth = Param(Params._dummy(), "max_depth", "depth limit of the trees", TypeConverters.toInt)
+    max_bins = Param(Params._dummy(), "max_bins", "split candidates of a feature", TypeConverters.toInt)
+    smote_seed = Param(Params._dummy(), "smote_seed", "seed of the synthetic rows", TypeConverters.toInt)
+    forest_seed = Param(Params._dummy(), "forest_seed", "seed of the forest", TypeConverters.toInt)
+
+    def __init__(self, **settings: int):
+        super().__init__()
+        self._setDefault(trees=forest.TREES, max_depth=forest.MAX_DEPTH, max_bins=forest.MAX_BINS,
+                         smote_seed=prepare.SMOTE_SEED, forest_seed=forest.FOREST_SEED)
+        self._set(**settings)
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        scaler = PopulationStandardScaler(inputCols=MODEL_FEATURES).fit(dataset)
+        scaled = scaler.transform(dataset).select("row_id", *MODEL_FEATURES, LABEL)
+        balanced = scaled.drop("row_id")
+        if min(_class_sizes(scaled).values()) > 1:
+            synthetic, _, minority_label = oversample(scaled, seed=self.getOrDefault("smote_seed"))
+            balanced = balanced.unionByName(
+                synthetic.select(*MODEL_FEATURES, F.lit(minority_label).cast("long").alias(LABEL)))
+        weights = prepare.class_weights(balanced).select(LABEL, "weight")
+        weighted = balanced.join(F.broadcast(weights), LABEL)  # one row per class
+        # the forest reads its input twice (split candidates, then binning); write it once
+        assembled = forest.assemble(weighted).checkpoint()
+        settings = [self.getOrDefault(name) for name in ("trees", "forest_seed", "max_depth", "max_bins")]
+        return forest.scoring_pipeline(scaler, forest.forest_estimator(*settings).fit(assembled))
+
+
+def held_out_metrics(model: PipelineModel, held_out: DataFrame) -> DataFrame:
+    """One row: test_rows, test_positives and the quality of ``model`` on labelled rows it has not seen."""
+    scored = forest.score(model, held_out).select(LABEL, "prediction", "probability").checkpoint()
+    return metrics.binary_metrics(scored).select(
         F.col("n").alias("test_rows"),
         (F.col("tp") + F.col("fn")).alias("test_positives"),
         "accuracy", "precision", "recall", "f1",
-        auc.select("auc").scalar().alias("roc_auc"),
+        metrics.roc_auc(scored, score="probability").select("auc").scalar().alias("roc_auc"),
     )
+
+
+def split_payments(spark: SparkSession, raw: DataFrame, seed: int = prepare.SPLIT_SEED) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows: the model's columns of the usable payments, 80/20 in each class."""
+    ensure_checkpoint_dir(spark)
+    rows = training_rows(raw).select("row_id", *MODEL_FEATURES, LABEL).checkpoint()
+    split = prepare.stratified_split(rows, seed=seed)
+    return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+
+
+def train(spark: SparkSession, raw: DataFrame, split_seed: int = prepare.SPLIT_SEED, **settings: int) -> TrainedModel:
+    """Fit the scaler-and-forest model and evaluate it on the held-out split.
+
+    ``settings`` are those of :class:`FraudClassifier`.  ``train_rows`` counts the rows after
+    oversampling, which makes both classes as large as the larger one.
+    """
+    train_part, test_part = split_payments(spark, raw, split_seed)
+    sizes = _class_sizes(train_part)
+    if min(sizes.get(0, 0), sizes.get(1, 0)) < 2:
+        raise ValueError("training needs at least two rows of each class")
+    model = FraudClassifier(**settings).fit(train_part)
+    result = held_out_metrics(model, test_part).select(
+        F.lit(2 * max(sizes.values())).cast("long").alias("train_rows"), "*")
     return TrainedModel(model=model, metrics=result.checkpoint())
 
 
@@ -104,7 +143,13 @@ def train_and_save(spark: SparkSession, raw: DataFrame, path: str, run_table: st
                    **params) -> TrainedModel:
     """Train, save model and signature under ``path`` and append metrics and parameters to a run table."""
     trained = train(spark, raw, **params)
-    signature = forest.signature_rows(declared_payments(raw))
+    save_trained(trained, forest.signature_rows(declared_payments(raw)), path, run_table, **params)
+    return trained
+
+
+def save_trained(trained: TrainedModel, signature: DataFrame, path: str, run_table: str | None = None,
+                 **params) -> None:
+    """Save a model with its signature and metrics under ``path``; add a row to the run table, if one is named."""
     forest.save_model(trained.model, signature, path)
     trained.metrics.write.mode("overwrite").parquet(f"{path}/metrics")
     if run_table:
@@ -118,7 +163,6 @@ def train_and_save(spark: SparkSession, raw: DataFrame, path: str, run_table: st
         )
         run.write.mode("append").parquet(run_table)
     trained.path = path
-    return trained
 
 
 def model_address(spark: SparkSession, data_dir: str) -> str:
@@ -163,7 +207,7 @@ def train_from_csv(spark: SparkSession, csv_path: str, model_path: str) -> DataF
     ``csv_path`` is a file or a folder of files with the same columns.
     """
     ensure_checkpoint_dir(spark)
-    raw = read_payments_csv(spark, csv_path).checkpoint()  # a file with line breaks in texts is parsed by one task
+    raw = read_payments_csv(spark, csv_path).checkpoint()
     trained = train_and_save(spark, raw, model_path)
     return trained.metrics.select(F.lit(raw.count()).cast("long").alias("csv_rows"), "*")
 
@@ -356,41 +400,25 @@ def clean_missing_outliers(spark: SparkSession, data_dir: str, iqr_factor: float
 
 def hyperparameter_search(spark: SparkSession, data_dir: str, folds: int = 3,
                           grid: tuple[tuple[int, int], ...] = ((20, 8), (50, 12))) -> DataFrame:
-    """Cross-validated mean ROC AUC per (trees, depth) with oversampling inside each fold.
+    """Cross-validated ROC AUC of each (trees, depth); the best one's model, fitted on all rows, is saved.
 
-    Folds come from a hash of row_id.  Each fold's model is fitted on the
-    other folds after scaling and SMOTE fitted on them alone, so no synthetic
-    or scaled information leaks into the held-out fold.
+    Folds come from a hash of row_id, and scaling and oversampling are fitted inside each of them.
     """
     ensure_checkpoint_dir(spark)
-    rows = training_rows(payments(spark, data_dir)).withColumn(
-        "_fold", F.pmod(F.xxhash64(F.lit("fold"), "row_id"), F.lit(folds))
-    ).checkpoint()
-    results = []
-    for trees, depth in grid:
-        for fold in range(folds):
-            fit_part = rows.where(F.col("_fold") != fold)
-            held = rows.where(F.col("_fold") == fold)
-            scaler = PopulationStandardScaler(inputCols=MODEL_FEATURES).fit(fit_part)
-            scaled = scaler.transform(fit_part).select("row_id", *MODEL_FEATURES, LABEL)
-            synthetic, _, minority_label = oversample(scaled)
-            balanced = scaled.drop("row_id").unionByName(
-                synthetic.select(*MODEL_FEATURES, F.lit(minority_label).cast("long").alias(LABEL))
-            )
-            fitted = forest.forest_estimator(trees, forest.FOREST_SEED, depth, forest.MAX_BINS, None).fit(
-                forest.assemble(balanced)
-            )
-            scored = forest.score(forest.scoring_pipeline(scaler, fitted), held)
-            auc = metrics.roc_auc(scored, score="probability").first().auc
-            results.append((trees, depth, fold, auc))
-    folds_df = spark.createDataFrame(results, "trees int, max_depth int, fold int, auc double")
-    summary = folds_df.groupBy("trees", "max_depth").agg(
-        F.avg("auc").alias("mean_auc"), F.stddev_samp("auc").alias("std_auc"), F.count(F.lit(1)).alias("folds")
-    )
-    best = summary.agg(F.max(F.struct("mean_auc", F.col("trees"), F.col("max_depth")))).scalar()
-    return summary.withColumn(
-        "best", (F.col("trees") == best["trees"]) & (F.col("max_depth") == best["max_depth"])
-    )
+    rows = training_rows(payments(spark, data_dir)).select("row_id", *MODEL_FEATURES, LABEL).withColumn(
+        "fold", F.pmod(F.xxhash64(F.lit("fold"), "row_id"), F.lit(folds)).cast("int")).checkpoint()
+    classifier = FraudClassifier()
+    search = CrossValidator(
+        estimator=classifier, numFolds=folds, foldCol="fold",
+        estimatorParamMaps=[{classifier.trees: trees, classifier.max_depth: depth} for trees, depth in grid],
+        evaluator=BinaryClassificationEvaluator(rawPredictionCol="_rf_probability", labelCol=LABEL)).fit(rows)
+    path = work_path(spark, "best-model")
+    forest.save_model(search.bestModel, forest.signature_rows(declared_payments(payments(spark, data_dir))), path)
+    best = max(range(len(grid)), key=search.avgMetrics.__getitem__)
+    return spark.createDataFrame(
+        [(*grid[i], float(search.avgMetrics[i]), float(search.stdMetrics[i]), folds, i == best, path if i == best else None)
+         for i in range(len(grid))],
+        "trees int, max_depth int, mean_auc double, std_auc double, folds int, best boolean, model_path string")
 
 
 # --------------------------------------------------------------------------- the same results in SQL

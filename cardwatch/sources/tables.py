@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch.schema import PAYMENTS_SCHEMA
+from cardwatch.sources.csv_records import read_csv_in_parts
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,24 +29,21 @@ def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_payments_csv(spark: SparkSession, path: str,
                       schema: T.StructType | None = PAYMENTS_SCHEMA,
                       infer: bool = False) -> DataFrame:
-    """A headed payments CSV with quoted fields.
+    """Headed payments CSV with quoted fields; a large file is read by many tasks.
 
     A declared schema is the default; ``infer=True`` samples the text instead,
-    which costs an extra pass and may guess dates and timestamps.
+    which costs an extra pass, reads each file in one task and may guess dates and timestamps.
     """
-    reader = (
+    if schema is not None and not infer:
+        return read_csv_in_parts(spark, path, schema)
+    return (
         spark.read.option("header", "true")
         .option("escape", '"')
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
+        .option("inferSchema", "true")
+        .csv(path)
     )
-    if schema is not None and not infer:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
 
 
 def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -55,9 +53,10 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType) -> Da
     number may be written as 40413.0.
     """
     literal = re.sub(r"([\\*?\[\]{}^,])", r"\\\1", path)  # a path is read as a pattern
-    rows = (spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
-            .option("mode", "PERMISSIVE").csv(literal))
-    there = {name.strip().lower(): f"`{name.replace('`', '``')}`" for name in reversed(rows.columns)}
+    names = (spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
+             .option("mode", "PERMISSIVE").csv(literal)).columns  # reads no more than the header
+    rows = read_csv_in_parts(spark, literal, T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max(len(names), 1))]))
+    there = {name.strip().lower(): f"_c{i}" for i, name in reversed(list(enumerate(names)))}
 
     def typed(field: T.StructField) -> Column:
         text = F.nullif(F.col(there[field.name]), F.lit("")) if field.name in there else F.lit(None).cast("string")

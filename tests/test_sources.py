@@ -1,12 +1,17 @@
 from __future__ import annotations
 
+import csv
 import os
+import random
 import time
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardwatch.schema import PAYMENTS_SCHEMA, TRANSACTION_SCHEMA
 from cardwatch.sources import files, jdbc
+from cardwatch.sources.csv_records import read_csv_in_parts
 from cardwatch.sources.tables import read_payments_csv
 
 
@@ -52,3 +57,32 @@ def test_jdbc_append_and_read_back(spark, small_dir):
     back = jdbc.read_rows(spark, url, "prediction", props)
     assert sorted(back.columns) == sorted(c.upper() for c in log.columns) or sorted(back.columns) == sorted(log.columns)
     assert back.count() == log.count()
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path, end):
+    rng = random.Random(5)
+    texts = ["", "plain", 'a "quoted" word', "two\nlines", "\n\n", 'ends with "', "comma, comma", "é\n\"\n\"", " x ", "long\n" * 60]
+    rows = [(i, rng.choice(texts), rng.choice(texts)) for i in range(250)]
+    for name in ("a.csv", "b.csv"):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, lineterminator=end)
+            writer.writerow(["id", "two\nlined name", "text"])
+            writer.writerows(rows)
+    schema = T.StructType().add("id", "long").add("one", "string").add("two", "string")
+    want = sorted(rows + rows)
+    if end == "\n":  # with CRLF, a whole-file parser keeps stray \\r when the first line break lies in a text
+        whole = (spark.read.schema(schema).option("header", "true").option("escape", '"').option("multiLine", "true")
+                 .csv(str(tmp_path)))
+        assert sorted((r.id, r.one or "", r.two or "") for r in whole.collect()) == want
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for size in (97, 5_000):  # the smallest ranges lie within one text
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            spark.conf.set("spark.sql.files.openCostInBytes", 0)
+            got = read_csv_in_parts(spark, str(tmp_path), schema)
+            assert sorted((r.id, r.one or "", r.two or "") for r in got.collect()) == want
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 2
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
