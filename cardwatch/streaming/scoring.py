@@ -135,8 +135,9 @@ def score_batch(new: DataFrame, batch_id: int, model_in_use: ModelInUse, sinks:
     write_batch(spark.createDataFrame(counts, "sink string, delivered long").coalesce(1), sinks.counts, batch_id)
 
 
-def _start(stream: DataFrame, work: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool,
-           processing_time: str | None) -> StreamingQuery:
+def start_batches(stream: DataFrame, work: Callable[[DataFrame, int], None], checkpoint: str,
+                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Start a stream that may keep state and hand each batch to ``work``."""
     writer = stream.writeStream.foreachBatch(work).option("checkpointLocation", checkpoint)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
@@ -169,14 +170,14 @@ def start_scoring(source: DataFrame, address: str, sinks: ScoringSinks, checkpoi
             after_batch(batch_id)
 
     decoded = messages.decode(source.repartition(tasks) if tasks else source)
-    return _start(once_each(decoded), work, checkpoint, available_now, processing_time)
+    return start_batches(once_each(decoded), work, checkpoint, available_now, processing_time)
 
 
 def start_quarantine(source: DataFrame, sinks: ScoringSinks, checkpoint: str, available_now: bool = True,
                      processing_time: str | None = None) -> StreamingQuery:
     """Write messages that cannot be decoded to the quarantine table, as they came and with the reason."""
-    return _start(messages.quarantine(source), lambda bad, i: write_batch(bad, sinks.rejects, i), checkpoint,
-                  available_now, processing_time)
+    return start_batches(messages.quarantine(source), lambda bad, i: write_batch(bad, sinks.rejects, i), checkpoint,
+                         available_now, processing_time)
 
 
 def prediction_table(spark: SparkSession, sinks: ScoringSinks) -> DataFrame:
