@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cardwatch.operators import forest
+from cardwatch.operators import forest, trees
 from cardwatch.operators.trees import PROBABILITY, ForestModel
 
 
@@ -24,3 +24,32 @@ def test_forest_learns_from_weighted_rows_and_answers_the_same_when_reloaded(spa
     assert model.getNumTrees == 30 and model.featureImportances[2] < 0.2
     model.save(str(tmp_path / "forest"))
     assert [r[PROBABILITY] for r in ForestModel.load(str(tmp_path / "forest")).transform(asked).collect()] == got
+
+
+def _checkered(spark):
+    values = np.random.default_rng(4).random((6000, 3))  # made up for the test
+    label = (values[:, 0] > 0.5) ^ (values[:, 1] > 0.5)
+    return spark.createDataFrame(pd.DataFrame(values, columns=["a", "b", "c"]).assign(
+        is_fraud=label.astype(int), weight=1.0)).repartition(5)
+
+
+def test_nodes_split_over_all_blocks_and_nodes_finished_by_one_task_make_one_forest(spark, monkeypatch):
+    monkeypatch.setattr(trees, "SMALL", 1000)  # rows; the root and some levels below it have more
+    model = forest.fit_forest(_checkered(spark), trees=20, max_depth=8, features=["a", "b", "c"])
+    asked = spark.createDataFrame([(0.4, 0.9, 0.5), (0.9, 0.4, 0.5), (0.9, 0.9, 0.5), (0.4, 0.4, 0.5)], "a double, b double, c double")
+    got = [r[PROBABILITY] for r in model.transform(asked).collect()]
+    assert min(got[:2]) > 0.9 and max(got[2:]) < 0.1
+    for _, _, left, _, _ in model.trees:
+        inner = left != np.arange(len(left))
+        assert sorted([0, *left[inner], *left[inner] + 1]) == list(range(len(left)))  # each node hangs on one other
+
+
+def test_deeper_trees_take_no_more_jobs_once_nodes_are_small(spark):
+    rows = _checkered(spark)
+    jobs = []
+    for depth in (2, 9):
+        spark.sparkContext.setJobGroup(f"depth {depth}", "a forest")
+        forest.fit_forest(rows, trees=5, max_depth=depth, features=["a", "b", "c"])
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth {depth}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1]
