@@ -4,25 +4,9 @@ import os
 import tempfile
 
 import pytest
+from oracle import data_root
 from pyspark.sql import SparkSession
 
-TABLES = [
-    "payments",
-    "payment_messages",
-    "score_requests",
-    "prediction_log",
-    "confirmations",
-    "drift_drops",
-    "drift_baseline",
-]
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -9,8 +9,24 @@ import os
 import duckdb
 import numpy as np
 import pandas as pd
-
-from conftest import TABLES
+import pytest
+
+TABLES = [
+    "payments",
+    "payment_messages",
+    "score_requests",
+    "prediction_log",
+    "confirmations",
+    "drift_drops",
+    "drift_baseline",
+]
+
+
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import drift
 from cardwatch.plans import monitoring as M
-from conftest import data_root
-from oracle import assert_same, duck
+from oracle import assert_same, data_root, duck
 
 CASES = [
     ("drift_value_counts", M.drift_value_counts, M.DRIFT_VALUE_COUNTS_SQL),

@@ -101,7 +101,7 @@ def _accepts(result) -> None:
 def test_model_quality_at_larger_scale(spark):
     import os
 
-    from conftest import data_root
+    from oracle import data_root
 
     result = T.train_fraud_model(spark, os.path.join(data_root(), "sf0.1")).first()
     assert result.test_positives >= 50
