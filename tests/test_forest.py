@@ -53,3 +53,18 @@ def test_deeper_trees_take_no_more_jobs_once_nodes_are_small(spark):
         jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth {depth}")))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert jobs[0] == jobs[1]
+
+
+def test_a_tree_is_the_same_however_its_rows_are_gathered_and_summed(monkeypatch):
+    random = np.random.default_rng(5)
+    binned, times = random.integers(0, 16, (5000, 4), np.uint8), random.integers(1, 4, 3000).astype(float)  # made up for the test
+    label = ((binned[:, 0] > 7) ^ (binned[:, 1] > 4) ^ (random.random(5000) < 0.1)).astype(np.uint8)
+    codes, rows = trees._coded(binned, label, 16), np.sort(random.choice(5000, 3000, replace=False))
+    grown = []
+    for some, sparse in ((65_536, 10**9), (100, 2)):  # all at once where they lie; in pieces and brought together
+        monkeypatch.setattr(trees, "ROWS_AT_ONCE", some)
+        monkeypatch.setattr(trees, "SPARSE", sparse)
+        grown.append(trees._grown(codes, rows, times, 7, 16, np.random.default_rng(6)))
+    for name in trees.GROWN:
+        assert (getattr(grown[0], name) == getattr(grown[1], name)).all()
+    assert len(grown[0].left) > 30 and grown[0].weights[0].sum() == times.sum()
