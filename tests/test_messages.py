@@ -132,6 +132,11 @@ def test_rejects_and_decode_match_brute_force(spark, message_dir):
                 assert a == b, (key, c, a, b)
 
 
+def test_each_json_text_is_parsed_once(spark):
+    plan = msg.decode(spark.createDataFrame([(0, "{}")], "msg_offset long, value string"))._jdf.queryExecution()
+    assert plan.optimizedPlan().toString().lower().count("parsejson") == 2  # the message and the payload in it
+
+
 def test_normalize_is_idempotent_and_keeps_payload(spark, mid_dir):
     raw = duck(mid_dir, "SELECT msg_offset, value FROM payment_messages")
     want = {}
