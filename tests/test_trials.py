@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from threading import Barrier
+
 from pyspark.sql import functions as F
 
 from cardwatch.operators import forest
@@ -42,6 +44,19 @@ def test_candidate_serves_only_if_it_ranks_better(spark, mid_dir, tmp_path):
     assert forest.load_model(spark, version_path(address, 2))[0].stages[-1].getNumTrees == 5
 
 
+def test_both_models_are_trained_at_the_same_time(spark, mid_dir, tmp_path, monkeypatch):
+    together, fit = Barrier(2, timeout=60), training.FraudClassifier._fit
+
+    def wait_and_fit(classifier, rows):
+        together.wait()
+        return fit(classifier, rows)
+
+    monkeypatch.setattr(training.FraudClassifier, "_fit", wait_and_fit)
+    confirmed = confirmed_payments(spark, mid_dir).checkpoint()
+    rows = trials.promote_if_better(spark, payments(spark, mid_dir), confirmed, str(tmp_path / "model"), trees=2, max_depth=2)
+    assert [r.model for r in rows.collect()] == ["current", "candidate"]
+
+
 def test_search_keeps_the_best_model(spark, mid_dir):
     rows = training.hyperparameter_search(spark, mid_dir, folds=2, grid=((1, 1), (8, 5))).collect()
     best = max(rows, key=lambda r: r.mean_auc)
